@@ -1,0 +1,69 @@
+"""Jobs of the load, clean, deduplicate and merge pipeline."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civicload.functions import ci_key
+from civicload.plans import complaints as cp
+from civicload.plans import demographics as dp
+from civicload.plans.merge import merge_by_state as _merge
+from civicload.sources.tables import Tables
+
+
+def ingest_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed complaint rows with their file and line; rows with unusable ids are set aside."""
+    return cp.ingest_complaints(Tables(spark, data_dir).complaint_rows)
+
+
+def complaint_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw complaint rows whose id could not be typed, with ``reject_reason``."""
+    return cp.type_complaints(Tables(spark, data_dir).complaint_rows)[1]
+
+
+def current_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per complaint id: its most recent delivery."""
+    t = Tables(spark, data_dir)
+    return cp.current_complaints(t.complaint_rows, t.landed_files)
+
+
+def clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed complaints with state and product, failing on over-long text."""
+    return cp.clean_complaints(ingest_complaints(spark, data_dir))
+
+
+def dedup_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned complaint per product, issue, company and state: the lowest id."""
+    return cp.dedup_complaints(clean_complaints(spark, data_dir))
+
+
+def ingest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 47-column flat demographics table; files with a non-array root are refused."""
+    t = Tables(spark, data_dir)
+    return dp.ingest_demographics(t.zip_profiles, t.landed_files)
+
+
+def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places with state and county in 14 columns, numbered per zip code."""
+    return dp.clean_demographics(ingest_demographics(spark, data_dir))
+
+
+def dedup_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned place per zip code, city, state and county: the lowest RowID."""
+    return dp.dedup_demographics(clean_demographics(spark, data_dir))
+
+
+def dedup_demographics_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The literal original dedup: every row sharing a RowID with any duplicate is removed."""
+    return dp.dedup_demographics(clean_demographics(spark, data_dir), literal=True)
+
+
+def merge_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deduplicated place beside every deduplicated complaint of its state."""
+    return _merge(clean_demographics(spark, data_dir), clean_complaints(spark, data_dir))
+
+
+def merge_by_state_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state merge with case- and trailing-space-insensitive text comparison."""
+    return _merge(clean_demographics(spark, data_dir), clean_complaints(spark, data_dir), ignore_case=True)
