@@ -112,11 +112,16 @@ def clean_complaints(typed: DataFrame) -> DataFrame:
 
 
 def dedup_order() -> list:
-    """Survivor order within a dedup group: lowest id, earliest date, smallest channel."""
+    """Survivor order within a dedup group: lowest id, earliest date, smallest channel.
+
+    The key columns close the order, so that when a case-insensitive key puts
+    two spellings of one id in a group the survivor is still repeatable.
+    """
     return [
         F.col("id").asc_nulls_last(),
         F.col("date_received").asc_nulls_last(),
         F.col("submitted_via").asc_nulls_last(),
+        *[F.col(k).asc_nulls_last() for k in DEDUP_KEYS],
     ]
 
 
