@@ -10,7 +10,7 @@ from civicload.functions.text import (
     trim_space,
 )
 from civicload.functions.numbers import id_reject_reason, to_int
-from civicload.functions.dates import parse_date
+from civicload.functions.dates import micros_between, parse_date
 from civicload.functions.nested import get_path, if_null
 
 __all__ = [
@@ -24,6 +24,7 @@ __all__ = [
     "to_int",
     "id_reject_reason",
     "parse_date",
+    "micros_between",
     "get_path",
     "if_null",
 ]

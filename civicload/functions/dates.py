@@ -28,3 +28,8 @@ def parse_date(c: Column | str, formats=DEFAULT_FORMATS) -> Column:
         branch = F.when(c.rlike(shape), parsed)
         out = branch if out is None else F.coalesce(out, branch)
     return out
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end``; works for zoned and zone-less timestamps."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))

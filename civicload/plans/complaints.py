@@ -133,3 +133,101 @@ def dedup_complaints(clean: DataFrame, key_fn=None) -> DataFrame:
     """
     keys = [key_fn(F.col(k)) if key_fn else F.col(k) for k in DEDUP_KEYS]
     return dedup_keep_first(clean, keys, dedup_order()).select(*COMPLAINT_COLUMNS)
+
+
+RAW_FIELDS = [
+    "date_received", "product", "sub_product", "issue", "sub_issue", "consumer_complaint_narrative",
+    "company_public_response", "company", "state", "zip_code", "tags", "consumer_consent_provided",
+    "submitted_via", "date_sent_to_company", "company_response_to_consumer", "timely_response",
+    "consumer_disputed", "complaint_id",
+]
+
+
+def reject_reason_counts(raw: DataFrame) -> DataFrame:
+    """Rows set aside during typing, counted by the reason their id was refused."""
+    _, rejects = type_complaints(raw)
+    return rejects.groupBy(F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def column_missing_profile(raw: DataFrame, fields=RAW_FIELDS) -> DataFrame:
+    """Per raw field: total rows, NULLs, missing-value tokens and white-space-only values.
+
+    All fields are counted in one pass: a single global aggregate whose partial
+    counts are combined on each task before one tiny exchange.
+    """
+    from civicload.functions.text import MISSING_TOKENS
+
+    aggs = [F.count(F.lit(1)).alias("__total")]
+    for c in fields:
+        col = F.col(c)
+        aggs += [
+            F.count(F.when(col.isNull(), 1)).alias(f"__null_{c}"),
+            F.count(F.when(col.isin(*MISSING_TOKENS), 1)).alias(f"__tok_{c}"),
+            F.count(F.when(~col.isin(*MISSING_TOKENS) & col.rlike(r"^\s+$"), 1)).alias(f"__blank_{c}"),
+        ]
+    wide = raw.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col("__total").cast("bigint").alias("total_rows"),
+            F.col(f"__null_{c}").cast("bigint").alias("null_rows"),
+            F.col(f"__tok_{c}").cast("bigint").alias("token_rows"),
+            F.col(f"__blank_{c}").cast("bigint").alias("blank_rows"),
+        )
+        for c in fields
+    ]
+    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def fill_missing_issue(typed: DataFrame, value: str = "Unknown") -> DataFrame:
+    """Typed rows with a NULL issue set to ``value``; everything else unchanged."""
+    from civicload.operators import fill_default
+
+    return fill_default(typed, {"issue": value})
+
+
+def late_arriving_complaints(typed: DataFrame, landed_files: DataFrame, days: int = 30) -> DataFrame:
+    """Typed rows whose file first landed more than ``days`` days after the date received."""
+    rows = typed.filter(F.col("date_received").isNotNull()).dropDuplicates(["source_file", "line_no"])
+    land = path_landings(landed_files).select(
+        F.col("path").alias("__path"), F.to_date("first_landed_at").alias("landed_on")
+    )
+    j = rows.join(land, rows["source_file"] == land["__path"], "inner")
+    lag = F.datediff("landed_on", "date_received")
+    return j.select("source_file", "line_no", "id", "date_received", "landed_on", lag.alias("lag_days")).filter(
+        F.col("lag_days") > days
+    )
+
+
+def redelivered_complaints(raw: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Ids delivered in two or more files, and whether the company response changed.
+
+    Per id: the number of distinct files, the earliest-landed file, the file
+    of the current delivery and the response of the first file's lowest line
+    against that of the current row. All picks are grouped ``min_by``/``max_by``
+    aggregates on id, partially combined before the shuffle.
+    """
+    good = raw.filter(id_reject_reason("complaint_id").isNull()).select(
+        to_int("complaint_id").alias("id"), "source_file", "line_no",
+        F.col("company_response_to_consumer").alias("resp"),
+    )
+    land = path_landings(landed_files)
+    j = good.join(land, good["source_file"] == land["path"], "left")
+    # Paths missing from the manifest sort after every landed path.
+    first_key = F.struct(
+        F.col("first_landed_at").isNull(), F.col("first_landed_at"), F.col("source_file"), F.col("line_no"),
+    )
+    last_key = F.struct(
+        F.col("last_landed_at").isNotNull(), F.col("last_landed_at"), F.col("line_no"),
+    )
+    per = j.groupBy("id").agg(
+        F.count_distinct("source_file").alias("deliveries"),
+        F.min_by(F.struct("source_file", "resp"), first_key).alias("__first"),
+        F.max_by(F.struct("source_file", "resp"), last_key).alias("__last"),
+    )
+    return per.filter(F.col("deliveries") >= 2).select(
+        "id", F.col("deliveries").cast("bigint"),
+        F.col("__first.source_file").alias("first_file"),
+        F.col("__last.source_file").alias("last_file"),
+        (~F.col("__first.resp").eqNullSafe(F.col("__last.resp"))).alias("response_changed"),
+    )

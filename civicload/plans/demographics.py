@@ -126,3 +126,36 @@ def dedup_demographics(clean: DataFrame, literal: bool = False, key_fn=None) ->
     w = Window.partitionBy(*keys).orderBy(F.col("RowID").asc())
     doomed = clean.withColumn("__rank", F.row_number().over(w)).filter("__rank > 1").select("RowID")
     return delete_where_in(clean, doomed, ["RowID"])
+
+
+def flatten_profiles(profiles: DataFrame, keep_position: bool = False) -> DataFrame:
+    """All records flattened to the 47 columns, without consulting the landing manifest."""
+    lead = [F.col("source_file"), F.col("record_no")] if keep_position else []
+    return profiles.select(*lead, *flat_columns())
+
+
+def preview_profiles(profiles: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` flattened records in file order (path, then position).
+
+    ``orderBy(...).limit(n)`` is planned as a per-task top-n followed by one
+    final merge of at most ``n`` rows per task, so no full sort happens.
+    """
+    return flatten_profiles(profiles, keep_position=True).orderBy("source_file", "record_no").limit(n)
+
+
+def zip_profile_duplicates(flat: DataFrame) -> DataFrame:
+    """Records sharing zip code, city, state and county: group size and distinct records."""
+    # Exact distinct rows: first collapse identical records, then count per place key.
+    per_row = flat.groupBy(*FLAT_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("__n"))
+    return (
+        per_row.groupBy(*PLACE_KEY)
+        .agg(F.sum("__n").cast("bigint").alias("records"), F.count(F.lit(1)).alias("distinct_records"))
+        .filter(F.col("records") >= 2)
+    )
+
+
+def places_with_default_coordinates(places: DataFrame) -> DataFrame:
+    """Deduplicated places whose latitude or longitude was filled with zero."""
+    return places.filter((F.col("lat") == 0.0) | (F.col("lng") == 0.0)).select(
+        "zipcode", "major_city", "state", "county", "lat", "lng"
+    )
