@@ -6,10 +6,13 @@ A published table ``name`` under a root folder is
 * ``<root>/<name>/versions/`` - a small Parquet log with one row per committed write.
 
 A write first fills a fresh version folder; only after that job succeeds is a
-row appended to the log. Readers take the newest logged version, so they see
+row appended to the log. A ``replace`` commit starts a new snapshot; an
+``append`` commit adds its folder to the current one, so appends never rewrite
+earlier data. Readers take the folders of the newest snapshot, so they see
 either the old contents or the new ones, never an empty or partial table, and a
 failed write leaves the previous version in place. Both steps are ordinary
 Spark writes, so the root may be any Hadoop-compatible shared file system.
+(A transactional table format does the same job where one is installed.)
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ _LOG_SCHEMA = StructType(
         StructField("version", StringType(), False),
         StructField("path", StringType(), False),
         StructField("table", StringType(), False),
+        StructField("op", StringType(), False),
     ]
 )
 
@@ -45,11 +49,15 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the new contents of table ``name``; returns the version folder.
+def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+            mode: str = "replace") -> str:
+    """Write ``df`` as the new contents of table ``name`` (or add it, ``mode='append'``).
 
-    Raises (leaving the table as it was) if computing or writing ``df`` fails.
+    Returns the version folder. Raises, leaving the table as it was, if
+    computing or writing ``df`` fails.
     """
+    if mode not in ("replace", "append"):
+        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     version = _new_version()
     path = f"{root.rstrip('/')}/{name}/data/{version}"
     writer = df.write.mode("errorifexists")
@@ -57,32 +65,69 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     spark = df.sparkSession
-    entry = spark.createDataFrame([(version, path, name)], _LOG_SCHEMA)
+    entry = spark.createDataFrame([(version, path, name, mode)], _LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{name}/versions")
     return path
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the newest committed version of ``name``, or None if never published."""
+def snapshot_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Data folders of the current snapshot of ``name``; empty if never published.
+
+    The log holds one small row per commit, so reading it on the driver is
+    bounded by the number of commits, not by the data.
+    """
     log_path = f"{root.rstrip('/')}/{name}/versions"
     try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(log_path)
-        latest = log.agg(F.max_by("path", "version").alias("path")).first()
+        rows = spark.read.schema(_LOG_SCHEMA).parquet(log_path).select("version", "path", "op").collect()
     except Exception as exc:  # no log yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return []
         raise
-    return latest["path"] if latest else None
+    rows.sort(key=lambda r: r["version"])
+    start = max((i for i, r in enumerate(rows) if r["op"] == "replace"), default=0)
+    return [r["path"] for r in rows[start:]]
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the newest commit of ``name``, or None if never published."""
+    paths = snapshot_paths(spark, root, name)
+    return paths[-1] if paths else None
+
+
+def is_published(spark: SparkSession, root: str, name: str) -> bool:
+    return bool(snapshot_paths(spark, root, name))
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current contents of a published table; raises if it was never published."""
-    path = current_version(spark, root, name)
-    if path is None:
+    paths = snapshot_paths(spark, root, name)
+    if not paths:
         raise FileNotFoundError(f"table {name!r} has not been published under {root}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(*paths)
 
 
 def new_run_root(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of a job's tables."""
     return f"{work_root(spark)}/{job}/{_new_version()}"
+
+
+def stage(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> tuple[str, str, str]:
+    """Write ``df`` as a future version of ``name`` without committing it.
+
+    Returns ``(name, version, path)`` for ``commit``. Staged folders that are
+    never committed are invisible to readers.
+    """
+    version = _new_version()
+    path = f"{root.rstrip('/')}/{name}/data/{version}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return name, version, path
+
+
+def commit(spark: SparkSession, root: str, staged: list[tuple[str, str, str]]) -> None:
+    """Switch readers of every staged table to its new version (one log row per table)."""
+    for name, version, path in staged:
+        entry = spark.createDataFrame([(version, path, name, "replace")], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{name}/versions")
