@@ -5,24 +5,9 @@ query per job over the source tables registered as views under their names.
 """
 
 from civicload.jobs.reference_sql import (
-    _CLEAN_C, _CLEAN_D, _DATE, _FLAT, _FLAT_COLS, _ID, _TOKENS, _TYPED, _dedup_c, _dedup_d, _text,
+    _CURRENT, _CLEAN_C, _CLEAN_D, _DATE, _FLAT, _FLAT_COLS, _ID, _TOKENS, _TYPED, _dedup_c, _dedup_d, _text,
 )
 
-# For each accepted id, its most recent delivery with typed and raw fields.
-_CURRENT = f"""
-cur AS (
-  SELECT * EXCLUDE (rn, landed_at) FROM (
-    SELECT r.*, {_ID} AS id,
-           {_text('r.product')} AS t_product, {_text('r.company')} AS t_company,
-           {_text('r.state')} AS t_state, {_text('r.submitted_via')} AS t_via,
-           {_DATE} AS t_date, l.landed_at,
-           row_number() OVER (PARTITION BY {_ID} ORDER BY l.landed_at DESC NULLS LAST, r.line_no DESC) AS rn
-    FROM complaint_rows r
-    LEFT JOIN (SELECT path, max(landed_at) AS landed_at FROM landed_files GROUP BY path) l
-      ON r.source_file = l.path
-  ) WHERE id IS NOT NULL AND rn = 1
-)"""
-
 _SENT = _DATE.replace("date_received", "date_sent_to_company")
 _NSTATE = "upper(regexp_replace(t_state, '^\\s+|\\s+$', '', 'g'))"
 
@@ -294,7 +279,7 @@ f AS (SELECT * FROM g WHERE id IS NOT NULL),
 firsts AS (SELECT id, source_file, resp FROM (SELECT *, row_number() OVER (PARTITION BY id
              ORDER BY first_at NULLS LAST, source_file, line_no) AS n FROM f) WHERE n = 1),
 lasts AS (SELECT id, source_file, resp FROM (SELECT *, row_number() OVER (PARTITION BY id
-             ORDER BY last_at DESC NULLS LAST, line_no DESC) AS n FROM f) WHERE n = 1),
+             ORDER BY last_at DESC NULLS LAST, line_no DESC, source_file DESC) AS n FROM f) WHERE n = 1),
 cnt AS (SELECT id, count(DISTINCT source_file) AS deliveries FROM f GROUP BY 1 HAVING count(DISTINCT source_file) >= 2)
 SELECT cnt.id, deliveries, firsts.source_file AS first_file, lasts.source_file AS last_file,
        firsts.resp IS DISTINCT FROM lasts.resp AS response_changed

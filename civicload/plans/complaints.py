@@ -87,8 +87,11 @@ def current_rows(raw: DataFrame, landed_files: DataFrame) -> DataFrame:
     good = raw.filter(id_reject_reason("complaint_id").isNull())
     typed = good.select(*typed_projection(good, keep_raw=True))
     landed = with_landing(typed, landed_files)
+    # Remaining ties (same landing time and line) go to the greater path,
+    # then the smaller raw fields, so the pick is repeatable.
     w = Window.partitionBy("id").orderBy(
-        F.col("last_landed_at").desc_nulls_last(), F.col("line_no").desc()
+        F.col("last_landed_at").desc_nulls_last(), F.col("line_no").desc(), F.col("source_file").desc(),
+        *[F.col(f"raw_{c}").asc_nulls_first() for c in RAW_FIELDS],
     )
     return (
         landed.withColumn("__rank", F.row_number().over(w))
@@ -218,7 +221,7 @@ def redelivered_complaints(raw: DataFrame, landed_files: DataFrame) -> DataFrame
         F.col("first_landed_at").isNull(), F.col("first_landed_at"), F.col("source_file"), F.col("line_no"),
     )
     last_key = F.struct(
-        F.col("last_landed_at").isNotNull(), F.col("last_landed_at"), F.col("line_no"),
+        F.col("last_landed_at").isNotNull(), F.col("last_landed_at"), F.col("line_no"), F.col("source_file"),
     )
     per = j.groupBy("id").agg(
         F.count_distinct("source_file").alias("deliveries"),
