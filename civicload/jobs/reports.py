@@ -259,3 +259,36 @@ def stalled_load_runs(spark, data_dir):
     """Runs left 'running' after a stop."""
     t = Tables(spark, data_dir)
     return hp.stalled_load_runs(t.landed_files, t.load_runs)
+
+
+# Estimates and samples.
+
+def approx_distinct_companies_by_state(spark, data_dir):
+    """Estimated distinct company spellings per state."""
+    from civicload.plans.estimates import approx_distinct_companies_by_state as f
+    return f(_current(spark, data_dir))
+
+
+def approx_distinct_complaints_by_month(spark, data_dir):
+    """Estimated distinct complaint ids per month from the raw rows."""
+    from civicload.plans.estimates import approx_distinct_complaints_by_month as f
+    return f(pipeline.ingest_complaints(spark, data_dir))
+
+
+def approx_lag_quantiles_by_product(spark, data_dir):
+    """Approximate median and tail of the days-to-company lag per product."""
+    from civicload.plans.estimates import approx_lag_quantiles_by_product as f
+    return f(_current(spark, data_dir))
+
+
+def approx_top_companies(spark, data_dir):
+    """The twenty companies with most complaints."""
+    from civicload.plans.estimates import top_companies
+    return top_companies(_current(spark, data_dir), 20)
+
+
+def sample_complaints_by_state(spark, data_dir, fraction: float = 0.01, seed: int = 42):
+    """A repeatable 1% sample of current complaints with a state."""
+    from civicload.plans.estimates import sample_by_state
+    from civicload.plans.complaints import COMPLAINT_COLUMNS
+    return sample_by_state(_current(spark, data_dir), fraction, seed).select(*COMPLAINT_COLUMNS)
