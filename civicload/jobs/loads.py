@@ -21,7 +21,7 @@ from civicload.plans.responses import latest_response_per_complaint
 from civicload.sources import jdbc
 from civicload.sources.publish import commit, new_run_root, publish, read_published, stage
 from civicload.sources.tables import Tables
-from civicload.jobs import pipeline
+from civicload.jobs import core
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def load_complaints_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_root(spark, "load_complaints_strict")
     lp.seed_table(_stored(spark, data_dir), root, COMPLAINTS_TABLE)
     try:
-        return lp.append_strict(_batch7(pipeline.ingest_complaints(spark, data_dir)), root, COMPLAINTS_TABLE)
+        return lp.append_strict(_batch7(core.ingest_complaints(spark, data_dir)), root, COMPLAINTS_TABLE)
     except KeyViolation as exc:
         log.error("complaint load refused: %s", exc)
         return read_published(spark, root, COMPLAINTS_TABLE)
@@ -54,7 +54,7 @@ def load_complaints_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted id, its earliest delivery: first-landed file, then lowest line."""
     t = Tables(spark, data_dir)
-    typed = cp.with_landing(pipeline.ingest_complaints(spark, data_dir), t.landed_files)
+    typed = cp.with_landing(core.ingest_complaints(spark, data_dir), t.landed_files)
     order = F.struct(F.col("first_landed_at").isNull(), "first_landed_at", "line_no")
     picked = typed.groupBy("id").agg(F.min_by(F.struct(*cp.COMPLAINT_COLUMNS[1:]), order).alias("__r"))
     return picked.select(F.col("id").cast("bigint"), *[F.col(f"__r.{c}").alias(c) for c in cp.COMPLAINT_COLUMNS[1:]])
@@ -73,7 +73,7 @@ def upsert_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current delivery of each complaint into the stored table."""
     root = new_run_root(spark, "upsert_complaints")
     lp.seed_table(_stored(spark, data_dir), root, COMPLAINTS_TABLE)
-    current = _batch7(pipeline.current_complaints(spark, data_dir))
+    current = _batch7(core.current_complaints(spark, data_dir))
     return lp.upsert(current, root, COMPLAINTS_TABLE)
 
 
@@ -97,7 +97,7 @@ def resume_pending(spark: SparkSession, data_dir: str, root: str, target: str =
     if lp.is_published(spark, root, target):
         done = done.unionByName(read_published(spark, root, target).select(F.col("source_file").alias("path")))
     done = done.distinct()
-    typed = pipeline.ingest_complaints(spark, data_dir)
+    typed = core.ingest_complaints(spark, data_dir)
     pending = _distinct_lines(typed.join(done, typed["source_file"] == done["path"], "left_anti"))
     started = dt.datetime.now()
     lp.seed_table(typed.limit(0), root, target)
@@ -131,7 +131,7 @@ def reload_archive_into(spark: SparkSession, data_dir: str, root: str, path: str
     raw = Tables(spark, data_dir).complaint_rows.filter(F.col("source_file") == F.lit(path))
     typed, rejects = cp.type_complaints(raw)
     started = dt.datetime.now()
-    lp.seed_table(_distinct_lines(pipeline.ingest_complaints(spark, data_dir)), root, target)
+    lp.seed_table(_distinct_lines(core.ingest_complaints(spark, data_dir)), root, target)
     others = read_published(spark, root, target).filter(F.col("source_file") != F.lit(path))
     new_rows = stage(others.unionByName(_distinct_lines(typed)), root, target)
     staged = [new_rows]
@@ -150,7 +150,7 @@ def reload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     path = backfill_path(spark, data_dir)
     root = new_run_root(spark, "reload_archive")
     if path is None:
-        return pipeline.ingest_complaints(spark, data_dir).limit(0)
+        return core.ingest_complaints(spark, data_dir).limit(0)
     return reload_archive_into(spark, data_dir, root, path)
 
 
@@ -163,7 +163,7 @@ def refresh_table(df: DataFrame, root: str, name: str) -> DataFrame:
 def refresh_merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the merged table with a fresh state merge, never leaving it empty or partial."""
     root = new_run_root(spark, "refresh_merged_table")
-    return refresh_table(pipeline.merge_by_state(spark, data_dir), root, "merged")
+    return refresh_table(core.merge_by_state(spark, data_dir), root, "merged")
 
 
 def nightly(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -172,8 +172,8 @@ def nightly(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     All new versions are written first; readers are switched only after every
     step succeeded, so a failure leaves all published tables as they were.
     """
-    typed = pipeline.ingest_complaints(spark, data_dir)
-    flat = pipeline.ingest_demographics(spark, data_dir)
+    typed = core.ingest_complaints(spark, data_dir)
+    flat = core.ingest_demographics(spark, data_dir)
     staged = [stage(typed, root, "complaints_typed"), stage(flat, root, "demographics")]
     typed_r = spark.read.parquet(staged[0][2])
     flat_r = spark.read.parquet(staged[1][2])
@@ -224,7 +224,7 @@ def publish_by_month(clean: DataFrame, root: str, name: str = "complaints_by_mon
 
 def publish_complaints_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned complaints written partitioned by year and month received, read back."""
-    return publish_by_month(pipeline.clean_complaints(spark, data_dir), new_run_root(spark, "publish_complaints_by_month"))
+    return publish_by_month(core.clean_complaints(spark, data_dir), new_run_root(spark, "publish_complaints_by_month"))
 
 
 def export_merged_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,14 +234,14 @@ def export_merged_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     that lives only as long as the session.
     """
     url = spark.conf.get("spark.civicload.jdbc.url", None) or jdbc.embedded_url("civicload")
-    merged = pipeline.merge_by_state(spark, data_dir)
+    merged = core.merge_by_state(spark, data_dir)
     jdbc.replace_table(merged, url, "MERGED_BY_STATE", {})
     return jdbc.read_table(spark, url, "MERGED_BY_STATE", merged.schema)
 
 
 def complaint_changes_since_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current complaint as 'new', 'changed' (with the differing columns) or 'same'."""
-    cur = _batch7(pipeline.current_complaints(spark, data_dir))
+    cur = _batch7(core.current_complaints(spark, data_dir))
     st = _stored(spark, data_dir).select(*[F.col(c).alias(f"__s_{c}") for c in cp.COMPLAINT_COLUMNS])
     j = cur.join(st, cur["id"] == st["__s_id"], "left")
     diffs = [F.when(~F.col(c).eqNullSafe(F.col(f"__s_{c}")), F.lit(c)) for c in cp.COMPLAINT_COLUMNS[1:]]
@@ -269,7 +269,7 @@ def complaint_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     ids = (
         t.stored_complaints.select("id")
-        .unionByName(pipeline.current_complaints(spark, data_dir).select(F.col("id").cast("bigint")))
+        .unionByName(core.current_complaints(spark, data_dir).select(F.col("id").cast("bigint")))
         .distinct()
     )
     root = new_run_root(spark, "complaint_status_upsert")

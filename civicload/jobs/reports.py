@@ -11,7 +11,7 @@ from civicload.plans import demographics as dp
 from civicload.plans import history as hp
 from civicload.plans import reports as rp
 from civicload.plans import responses as resp
-from civicload.jobs import pipeline
+from civicload.jobs import core
 from civicload.sources.tables import Tables
 
 
@@ -33,7 +33,7 @@ def complaint_counts_by_state_product(spark, data_dir):
 
 def complaints_per_capita_by_state(spark, data_dir):
     """Complaints per 100,000 residents of each state present in both sources."""
-    return rp.complaints_per_capita_by_state(_current(spark, data_dir), pipeline.dedup_demographics(spark, data_dir))
+    return rp.complaints_per_capita_by_state(_current(spark, data_dir), core.dedup_demographics(spark, data_dir))
 
 
 def top_companies_by_state(spark, data_dir):
@@ -58,7 +58,7 @@ def response_lag_by_product(spark, data_dir):
 
 def complaints_by_zip3_with_population(spark, data_dir):
     """Complaints per three-digit zip prefix beside the places and population under it."""
-    return rp.complaints_by_zip3_with_population(_current(spark, data_dir), pipeline.dedup_demographics(spark, data_dir))
+    return rp.complaints_by_zip3_with_population(_current(spark, data_dir), core.dedup_demographics(spark, data_dir))
 
 
 def channel_mix_by_year(spark, data_dir):
@@ -73,7 +73,7 @@ def complaints_by_tag(spark, data_dir):
 
 def enrich_complaints_with_place(spark, data_dir):
     """Each current complaint with the place of its five-digit zip code."""
-    return rp.enrich_complaints_with_place(_current(spark, data_dir), pipeline.dedup_demographics(spark, data_dir))
+    return rp.enrich_complaints_with_place(_current(spark, data_dir), core.dedup_demographics(spark, data_dir))
 
 
 def company_response_outcomes(spark, data_dir):
@@ -105,27 +105,27 @@ def complaint_spikes_by_company(spark, data_dir):
 
 def merge_fanout_by_state(spark, data_dir):
     """Predicted merge rows per place state."""
-    return rp.merge_fanout_by_state(pipeline.dedup_demographics(spark, data_dir), pipeline.dedup_complaints(spark, data_dir))
+    return rp.merge_fanout_by_state(core.dedup_demographics(spark, data_dir), core.dedup_complaints(spark, data_dir))
 
 
 def states_without_complaints(spark, data_dir):
     """Place states that no deduplicated complaint names."""
-    return rp.states_without_complaints(pipeline.dedup_demographics(spark, data_dir), pipeline.dedup_complaints(spark, data_dir))
+    return rp.states_without_complaints(core.dedup_demographics(spark, data_dir), core.dedup_complaints(spark, data_dir))
 
 
 def states_without_places(spark, data_dir):
     """Complaint states that match no place."""
-    return rp.states_without_places(pipeline.dedup_demographics(spark, data_dir), pipeline.dedup_complaints(spark, data_dir))
+    return rp.states_without_places(core.dedup_demographics(spark, data_dir), core.dedup_complaints(spark, data_dir))
 
 
 def dedup_collapse_report(spark, data_dir):
     """Per complaint dedup group: survivor id, rows and distinct ids."""
-    return rp.dedup_collapse_report(pipeline.clean_complaints(spark, data_dir))
+    return rp.dedup_collapse_report(core.clean_complaints(spark, data_dir))
 
 
 def places_with_default_coordinates(spark, data_dir):
     """Deduplicated places whose coordinates were filled with zero."""
-    return dp.places_with_default_coordinates(pipeline.dedup_demographics(spark, data_dir))
+    return dp.places_with_default_coordinates(core.dedup_demographics(spark, data_dir))
 
 
 # Demographic reports.
@@ -142,7 +142,7 @@ def county_population_growth(spark, data_dir):
 
 def median_age_by_state(spark, data_dir):
     """Population-weighted median age per state."""
-    return rp.median_age_by_state(pipeline.ingest_demographics(spark, data_dir))
+    return rp.median_age_by_state(core.ingest_demographics(spark, data_dir))
 
 
 def zip_profile_duplicates(spark, data_dir):
@@ -159,12 +159,12 @@ def preview_profiles(spark, data_dir):
 
 def fill_missing_issue(spark, data_dir):
     """Typed rows with a missing issue set to 'Unknown'."""
-    return cp.fill_missing_issue(pipeline.ingest_complaints(spark, data_dir))
+    return cp.fill_missing_issue(core.ingest_complaints(spark, data_dir))
 
 
 def check_complaint_keys(spark, data_dir):
     """Ids repeated in the typed batch or already stored."""
-    batch = pipeline.ingest_complaints(spark, data_dir)
+    batch = core.ingest_complaints(spark, data_dir)
     stored = Tables(spark, data_dir).stored_complaints
     out = check_primary_key(batch, "id", existing=stored)
     return out.filter(F.col("problem") != "null").select(
@@ -184,7 +184,7 @@ def check_archive_members(spark, data_dir):
 
 def check_text_lengths(spark, data_dir):
     """Typed text measured against the cleaned table's limits."""
-    return length_report(pipeline.ingest_complaints(spark, data_dir), cp.CLEAN_LENGTH_LIMITS)
+    return length_report(core.ingest_complaints(spark, data_dir), cp.CLEAN_LENGTH_LIMITS)
 
 
 def reject_reason_counts(spark, data_dir):
@@ -199,7 +199,7 @@ def column_missing_profile(spark, data_dir):
 
 def late_arriving_complaints(spark, data_dir):
     """Rows that landed more than 30 days after their date received."""
-    return cp.late_arriving_complaints(pipeline.ingest_complaints(spark, data_dir), Tables(spark, data_dir).landed_files)
+    return cp.late_arriving_complaints(core.ingest_complaints(spark, data_dir), Tables(spark, data_dir).landed_files)
 
 
 def redelivered_complaints(spark, data_dir):
@@ -210,7 +210,7 @@ def redelivered_complaints(spark, data_dir):
 
 def company_name_variants(spark, data_dir):
     """Companies written several ways that differ only in case or white space."""
-    return rp.company_name_variants(pipeline.ingest_complaints(spark, data_dir))
+    return rp.company_name_variants(core.ingest_complaints(spark, data_dir))
 
 
 # The response feed.
@@ -233,7 +233,7 @@ def overdue_complaints(spark, data_dir):
 def orphan_responses(spark, data_dir):
     """Response events naming an unknown complaint id."""
     t = Tables(spark, data_dir)
-    return resp.orphan_responses(t.company_responses, t.stored_complaints, pipeline.current_complaints(spark, data_dir))
+    return resp.orphan_responses(t.company_responses, t.stored_complaints, core.current_complaints(spark, data_dir))
 
 
 # Load history.
@@ -272,7 +272,7 @@ def approx_distinct_companies_by_state(spark, data_dir):
 def approx_distinct_complaints_by_month(spark, data_dir):
     """Estimated distinct complaint ids per month from the raw rows."""
     from civicload.plans.estimates import approx_distinct_complaints_by_month as f
-    return f(pipeline.ingest_complaints(spark, data_dir))
+    return f(core.ingest_complaints(spark, data_dir))
 
 
 def approx_lag_quantiles_by_product(spark, data_dir):
@@ -292,3 +292,40 @@ def sample_complaints_by_state(spark, data_dir, fraction: float = 0.01, seed: in
     from civicload.plans.estimates import sample_by_state
     from civicload.plans.complaints import COMPLAINT_COLUMNS
     return sample_by_state(_current(spark, data_dir), fraction, seed).select(*COMPLAINT_COLUMNS)
+
+
+# Entity resolution and learned estimates.
+
+def _held_out(key: str):
+    # Every tenth key is held out for evaluation; the rest trains.
+    return F.pmod(F.col(key), F.lit(10)) == 0
+
+
+def cluster_company_names(spark, data_dir):
+    """Company spellings grouped by folding and shared complaint ids, transitively."""
+    from civicload.plans.entities import cluster_company_names as f
+    return f(core.ingest_complaints(spark, data_dir))
+
+
+def resolve_place_entities(spark, data_dir):
+    """Demographic records of one place merged despite differing coordinates or counts."""
+    from civicload.plans.entities import resolve_place_entities as f
+    return f(_flat(spark, data_dir))
+
+
+def classify_complaint_product(spark, data_dir):
+    """Product predicted from the narrative for held-out complaints."""
+    from civicload.plans.models import classify_product
+    return classify_product(_current(spark, data_dir), _held_out("id"))
+
+
+def predict_timely_response(spark, data_dir):
+    """Probability of a timely response for held-out complaints."""
+    from civicload.plans.models import predict_timely
+    return predict_timely(_current(spark, data_dir), _held_out("id"))
+
+
+def impute_population_2019(spark, data_dir):
+    """2019 population estimated for records missing it or held out."""
+    from civicload.plans.models import impute_population_2019 as f
+    return f(dp.flatten_profiles(Tables(spark, data_dir).zip_profiles, keep_position=True), _held_out("record_no"))

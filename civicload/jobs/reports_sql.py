@@ -287,3 +287,8 @@ FROM cnt JOIN firsts USING (id) JOIN lasts USING (id)"""
 
 PREVIEW_PROFILES = f"""
 SELECT source_file, record_no, {_FLAT_COLS} FROM zip_profiles ORDER BY source_file, record_no LIMIT 5"""
+
+CHECK_PROFILE_ROOTS = """
+SELECT file_id, path, nullif(substr(ltrim(decode(first_bytes), ' ' || chr(9) || chr(10) || chr(13)), 1, 1), '') AS first_char
+FROM landed_files WHERE kind = 'demographics'
+  AND coalesce(substr(ltrim(decode(first_bytes), ' ' || chr(9) || chr(10) || chr(13)), 1, 1), '') <> '['"""

@@ -9,10 +9,10 @@ import os
 import pytest
 
 import oracle
-from civicload.jobs import loads, loads_sql, pipeline, reference_sql, reports, reports_sql
+from civicload.jobs import core, loads, loads_sql, reference_sql, reports, reports_sql
 
 PAIRS = (
-    [(pipeline, reference_sql, n) for n in [
+    [(core, reference_sql, n) for n in [
         "ingest_complaints", "current_complaints", "clean_complaints", "dedup_complaints",
         "ingest_demographics", "clean_demographics", "dedup_demographics",
         "dedup_demographics_as_written", "merge_by_state", "merge_by_state_ignore_case"]]
