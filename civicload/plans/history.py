@@ -16,13 +16,13 @@ from civicload.functions import micros_between
 def with_as_of(df: DataFrame, time_col: str, as_of=None) -> DataFrame:
     """Add ``__as_of``: the given timestamp, or else the greatest ``time_col`` of ``df``.
 
-    The default is a one-row global aggregate (partial max per task) attached
-    by a broadcast join, so no window ever gathers all rows into one task.
+    The default is a scalar subquery over a global aggregate (partial max per
+    task), so no window ever gathers all rows into one task and no join is
+    needed to attach the value.
     """
     if as_of is not None:
         return df.withColumn("__as_of", F.lit(as_of).cast(df.schema[time_col].dataType))
-    latest = df.agg(F.max(time_col).alias("__as_of"))
-    return df.crossJoin(F.broadcast(latest))
+    return df.withColumn("__as_of", df.select(F.max(time_col)).scalar())
 
 
 def bad_archives(landed_files: DataFrame) -> DataFrame:

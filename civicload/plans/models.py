@@ -90,11 +90,11 @@ def impute_population_2019(flat: DataFrame, held_out: F.Column) -> DataFrame:
     t = train.select("state", "county", ratio)
     by_county = t.groupBy("state", "county").agg(F.percentile_approx("r", 0.5, 1000).alias("r_county"))
     by_state = t.groupBy("state").agg(F.percentile_approx("r", 0.5, 1000).alias("r_state"))
-    overall = t.agg(F.percentile_approx("r", 0.5, 1000).alias("r_all"))
+    overall = t.select(F.percentile_approx("r", 0.5, 1000)).scalar()
     target = rows.filter(F.col("population_2019").isNull() | F.col("__held"))
     est = (
         target.join(by_county, ["state", "county"], "left").join(by_state, ["state"], "left")
-        .crossJoin(F.broadcast(overall))
+        .withColumn("r_all", overall)
     )
     growth = F.coalesce("r_county", "r_state", "r_all", F.lit(1.0))
     return est.select(
