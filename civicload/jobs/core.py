@@ -9,6 +9,7 @@ from civicload.functions import ci_key
 from civicload.plans import complaints as cp
 from civicload.plans import demographics as dp
 from civicload.plans.merge import merge_by_state as _merge
+from civicload.sources.files import scan_json_array, scan_zipped_csv
 from civicload.sources.tables import Tables
 
 
@@ -67,3 +68,21 @@ def merge_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_by_state_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state merge with case- and trailing-space-insensitive text comparison."""
     return _merge(clean_demographics(spark, data_dir), clean_complaints(spark, data_dir), ignore_case=True)
+
+
+# Loads straight from landed files.
+
+def ingest_complaint_archives(spark: SparkSession, paths) -> DataFrame:
+    """Typed complaint rows read from ZIP archives of one CSV each.
+
+    Archives with zero or several members contribute no rows (they are the
+    bad archives a load refuses); every other archive is read in full.
+    """
+    return cp.ingest_complaints(scan_zipped_csv(spark, paths, cp.RAW_FIELDS, strict=False))
+
+
+def ingest_demographic_files(spark: SparkSession, paths) -> DataFrame:
+    """The 47-column flat demographics table read from JSON-array files, led by
+    ``source_file`` and ``record_no``; files whose root is not an array are refused."""
+    records = scan_json_array(spark, paths, dp.PROFILE_SCHEMA, strict=False)
+    return records.select("source_file", "record_no", *dp.flat_columns())

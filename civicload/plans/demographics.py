@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicload.functions import get_path, if_null
 from civicload.operators import dedup_keep_first, delete_where_in, filter_not_null
@@ -32,6 +33,22 @@ CLEAN_COLUMNS = [
 ]
 
 
+def _doubles(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(n, T.DoubleType()) for n in names])
+
+
+# The keys a demographic JSON record is read with; other keys are ignored.
+PROFILE_SCHEMA = T.StructType([
+    *[T.StructField(c, T.DoubleType() if c in ("lat", "lng") else T.StringType()) for c in PLACE_COLUMNS],
+    T.StructField("population_by_gender", T.StructType([
+        T.StructField("summary", T.StructType([T.StructField("total", _doubles("2010_census", "2019"))]))])),
+    T.StructField("median_age", T.StructType(
+        [T.StructField(g, _doubles("2019")) for g in ("total", "male", "female")])),
+    T.StructField("population_by_age", T.StructType([T.StructField("total", T.StructType(
+        [T.StructField(b, _doubles(*BAND_VINTAGES)) for b in AGE_BANDS]))])),
+])
+
+
 def _count(c: Column) -> Column:
     # Counts arrive as whole numbers held in doubles.
     return c.cast("bigint")
