@@ -102,10 +102,8 @@ def resume_pending(spark: SparkSession, data_dir: str, root: str, target: str =
     started = dt.datetime.now()
     lp.seed_table(typed.limit(0), root, target)
     path = publish(pending, root, target, mode="append")
-    per_file = spark.read.parquet(path).groupBy("source_file").count().collect()
-    finished = dt.datetime.now()
-    lp.record_runs(spark, root, [(r["source_file"], "complaints", started, finished, "succeeded", r["count"])
-                                 for r in per_file])
+    per_file = spark.read.parquet(path).groupBy("source_file").count()
+    lp.record_file_runs(root, per_file, "complaints", started, dt.datetime.now())
     return read_published(spark, root, target)
 
 
