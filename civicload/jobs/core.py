@@ -72,13 +72,18 @@ def merge_by_state_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Loads straight from landed files.
 
-def ingest_complaint_archives(spark: SparkSession, paths) -> DataFrame:
+def ingest_complaint_archives(spark: SparkSession, paths, landing_root: str | None = None,
+                              recursive: bool = False) -> DataFrame:
     """Typed complaint rows read from ZIP archives of one CSV each.
 
     Archives with zero or several members contribute no rows (they are the
-    bad archives a load refuses); every other archive is read in full.
+    bad archives a load refuses); every other archive is read in full. With
+    ``landing_root`` the ``source_file`` is the path below it; ``recursive``
+    also reads the archives in folders below ``paths``.
     """
-    return cp.ingest_complaints(scan_zipped_csv(spark, paths, cp.RAW_FIELDS, strict=False))
+    raw = scan_zipped_csv(spark, paths, cp.RAW_FIELDS, strict=False, relative_to=landing_root,
+                          recursive=recursive)
+    return cp.ingest_complaints(raw)
 
 
 def ingest_demographic_files(spark: SparkSession, paths) -> DataFrame:

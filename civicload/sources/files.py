@@ -91,8 +91,21 @@ def _header(archive: zipfile.ZipFile, member: str) -> list[str]:
         return next(csv.reader(text), [])
 
 
-def _archive_batches(path: str, columns: list[str], strict: bool) -> Iterator[pa.RecordBatch]:
+def _relative(path: str, root: str | None) -> str:
+    """``path`` below ``root`` (both paths or URIs); the path itself when it is not below it."""
+    if root is None:
+        return path
+    from urllib.parse import unquote, urlparse
+
+    base = unquote(urlparse(root).path).rstrip("/") + "/"
+    inner = unquote(urlparse(path).path)
+    return inner[len(base):] if inner.startswith(base) else path
+
+
+def _archive_batches(path: str, columns: list[str], strict: bool,
+                     relative_to: str | None = None) -> Iterator[pa.RecordBatch]:
     out_schema = _arrow_schema(columns)
+    name = _relative(path, relative_to)
     with _open(path) as f, zipfile.ZipFile(f) as archive:
         member = _csv_member(archive, path)
         if member is None:
@@ -122,7 +135,7 @@ def _archive_batches(path: str, columns: list[str], strict: bool) -> Iterator[pa
                 if n == 0:
                     continue
                 arrays = [
-                    pa.array([path] * n, pa.string()),
+                    pa.array([name] * n, pa.string()),
                     pa.array(range(line_no, line_no + n), pa.int32()),
                     *[block.column(header[names.index(c)]) for c in columns],
                 ]
@@ -142,8 +155,21 @@ def _spark_schema(columns: list[str]) -> T.StructType:
     )
 
 
+def _listing(spark: SparkSession, paths: str | Iterable[str], recursive: bool, name_glob: str) -> DataFrame:
+    """Archive paths only: the binary-file source prunes the unread content column."""
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", recursive)
+        .option("pathGlobFilter", name_glob)
+        .load(paths if isinstance(paths, str) else list(paths))
+        .select("path")
+    )
+
+
 def scan_zipped_csv(spark: SparkSession, paths: str | Iterable[str], columns: Iterable[str],
-                    num_partitions: int | None = None, strict: bool = True) -> DataFrame:
+                    num_partitions: int | None = None, strict: bool = True,
+                    relative_to: str | None = None, recursive: bool = False,
+                    name_glob: str = "*.zip") -> DataFrame:
     """Rows of the single CSV inside each ZIP archive, as text.
 
     Output: ``source_file`` (archive path), ``line_no`` (data record within the
@@ -153,34 +179,32 @@ def scan_zipped_csv(spark: SparkSession, paths: str | Iterable[str], columns: It
     ``columns`` is an error; other header columns are dropped. An archive with
     zero or several members is an error, or is skipped when ``strict`` is off.
 
-    ``paths`` are files, folders or globs, as for any Spark file source. Only
-    the listing runs through Spark's binary-file source (the content is not
-    read there); archives are then read where their task runs.
+    With ``relative_to`` (a landing root) ``source_file`` is the archive's path
+    below that root, as a landing manifest records it.
+
+    ``paths`` are files, folders or globs, as for any Spark file source;
+    ``recursive`` also lists the folders below, and only file names matching
+    ``name_glob`` are read. Only the listing runs through Spark's binary-file
+    source (the content is not read there); archives are then read where
+    their task runs.
     """
     columns = list(columns)
-    listing = (
-        spark.read.format("binaryFile")
-        .load(paths if isinstance(paths, str) else list(paths))
-        .select("path")
-    )
+    listing = _listing(spark, paths, recursive, name_glob)
     n = num_partitions or spark.sparkContext.defaultParallelism
     spread = listing.repartition(n, "path")
 
     def read(batches):
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                yield from _archive_batches(path, columns, strict)
+                yield from _archive_batches(path, columns, strict, relative_to)
 
     return spread.mapInArrow(read, _spark_schema(columns))
 
 
-def archive_members(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def archive_members(spark: SparkSession, paths: str | Iterable[str], recursive: bool = False,
+                    name_glob: str = "*.zip") -> DataFrame:
     """Per archive: ``path`` and its file ``member_names`` (the table of contents only)."""
-    listing = (
-        spark.read.format("binaryFile")
-        .load(paths if isinstance(paths, str) else list(paths))
-        .select("path")
-    )
+    listing = _listing(spark, paths, recursive, name_glob)
     schema = T.StructType([T.StructField("path", T.StringType()),
                            T.StructField("member_names", T.ArrayType(T.StringType()))])
 
