@@ -86,8 +86,11 @@ def ingest_complaint_archives(spark: SparkSession, paths, landing_root: str | No
     return cp.ingest_complaints(raw)
 
 
-def ingest_demographic_files(spark: SparkSession, paths) -> DataFrame:
+def ingest_demographic_files(spark: SparkSession, paths, landing_root: str | None = None,
+                             recursive: bool = False) -> DataFrame:
     """The 47-column flat demographics table read from JSON-array files, led by
-    ``source_file`` and ``record_no``; files whose root is not an array are refused."""
-    records = scan_json_array(spark, paths, dp.PROFILE_SCHEMA, strict=False)
+    ``source_file`` and ``record_no``; files whose root is not an array are refused.
+    With ``landing_root`` the ``source_file`` is the path below it."""
+    records = scan_json_array(spark, paths, dp.PROFILE_SCHEMA, strict=False,
+                              recursive=recursive, relative_to=landing_root)
     return records.select("source_file", "record_no", *dp.flat_columns())

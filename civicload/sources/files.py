@@ -224,10 +224,24 @@ def archive_members(spark: SparkSession, paths: str | Iterable[str], recursive:
 
 # JSON documents.
 
-def _documents(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def _relative_col(uri: F.Column, root: str | None) -> F.Column:
+    """The file URI as a path below ``root``, or unchanged when it is not below it."""
+    if root is None:
+        return uri
+    from urllib.parse import unquote, urlparse
+
+    base = unquote(urlparse(root).path).rstrip("/") + "/"
+    inner = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.when(inner.startswith(base), F.substring(inner, len(base) + 1, 1 << 30)).otherwise(uri)
+
+
+def _documents(spark: SparkSession, paths: str | Iterable[str], recursive: bool = False,
+               name_glob: str = "*.json", relative_to: str | None = None) -> DataFrame:
     return (
-        spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("__text"))
+        spark.read.option("recursiveFileLookup", recursive).option("pathGlobFilter", name_glob)
+        .text(paths if isinstance(paths, str) else list(paths), wholetext=True)
+        .select(_relative_col(F.col("_metadata.file_path"), relative_to).alias("source_file"),
+                F.col("value").alias("__text"))
     )
 
 
@@ -236,10 +250,11 @@ def _root_char() -> F.Column:
     return F.when(first != "", first)
 
 
-def non_array_json_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def non_array_json_files(spark: SparkSession, paths: str | Iterable[str], recursive: bool = False,
+                         name_glob: str = "*.json", relative_to: str | None = None) -> DataFrame:
     """JSON files whose root is not an array: ``source_file`` and ``first_char``
     (the first character after leading white space; NULL for an empty file)."""
-    docs = _documents(spark, paths)
+    docs = _documents(spark, paths, recursive, name_glob, relative_to)
     return (
         docs.select("source_file", _root_char().alias("first_char"))
         .filter(F.col("first_char").isNull() | (F.col("first_char") != "["))
@@ -247,7 +262,8 @@ def non_array_json_files(spark: SparkSession, paths: str | Iterable[str]) -> Dat
 
 
 def scan_json_array(spark: SparkSession, paths: str | Iterable[str], schema: T.StructType,
-                    strict: bool = True) -> DataFrame:
+                    strict: bool = True, recursive: bool = False, name_glob: str = "*.json",
+                    relative_to: str | None = None) -> DataFrame:
     """One row per element of the JSON array in each file.
 
     Output: ``source_file``, ``record_no`` (position in the array, from 1),
@@ -256,9 +272,10 @@ def scan_json_array(spark: SparkSession, paths: str | Iterable[str], schema: T.S
     is an error, or contributes no rows when ``strict`` is off. Each file is
     parsed whole in one task, so this suits documents of bounded size (such
     as per-region reference data); the records of many files spread over
-    tasks.
+    tasks. ``recursive``, ``name_glob`` and ``relative_to`` list and name
+    files as in ``scan_zipped_csv``.
     """
-    docs = _documents(spark, paths).withColumn("__root", _root_char())
+    docs = _documents(spark, paths, recursive, name_glob, relative_to).withColumn("__root", _root_char())
     if strict:
         docs = docs.withColumn(
             "__text",
