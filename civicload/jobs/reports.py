@@ -91,6 +91,11 @@ def yearly_complaint_growth_by_company(spark, data_dir):
     return rp.yearly_complaint_growth_by_company(_current(spark, data_dir)).withColumn("year", F.col("year").cast("int"))
 
 
+def monthly_complaints_by_company(spark, data_dir):
+    """Complaints per company and month received beside the month before."""
+    return rp.monthly_complaints_by_company(_current(spark, data_dir))
+
+
 def rolling_28d_complaints_by_company(spark, data_dir):
     """Trailing 28-day complaint count per company and day."""
     return rp.rolling_28d_complaints_by_company(_current(spark, data_dir))

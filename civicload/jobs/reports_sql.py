@@ -95,6 +95,13 @@ SELECT a.company, a.year, a.complaints, coalesce(b.complaints, 0) AS prior_year_
        CASE WHEN coalesce(b.complaints, 0) <> 0 THEN (a.complaints - b.complaints) / b.complaints END AS growth
 FROM y a LEFT JOIN y b ON a.company = b.company AND a.year = b.year + 1"""
 
+MONTHLY_COMPLAINTS_BY_COMPANY = f"""WITH {_CURRENT},
+m AS (SELECT t_company AS company, CAST(date_trunc('month', t_date) AS DATE) AS month, count(*) AS complaints
+      FROM cur WHERE t_company IS NOT NULL AND t_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.company, a.month, a.complaints, coalesce(b.complaints, 0) AS prior_month_complaints,
+       CASE WHEN coalesce(b.complaints, 0) <> 0 THEN (a.complaints - b.complaints) / b.complaints END AS growth
+FROM m a LEFT JOIN m b ON a.company = b.company AND a.month = CAST(b.month + INTERVAL 1 MONTH AS DATE)"""
+
 ROLLING_28D_COMPLAINTS_BY_COMPANY = f"""WITH {_CURRENT},
 d AS (SELECT t_company AS company, t_date AS day, count(*) AS n FROM cur
       WHERE t_company IS NOT NULL AND t_date IS NOT NULL GROUP BY 1, 2)

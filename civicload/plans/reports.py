@@ -314,6 +314,32 @@ def yearly_complaint_growth_by_company(current: DataFrame) -> DataFrame:
     return out.withColumn("growth", growth)
 
 
+def monthly_complaints_by_company(current: DataFrame) -> DataFrame:
+    """Complaints per company and calendar month received beside the month before.
+
+    Months are aggregated first (map-side partial counts), so the join to the
+    previous month pairs aggregated rows only, one per company and month.
+    """
+    monthly = (
+        current.filter(F.col("company").isNotNull() & F.col("date_received").isNotNull())
+        .groupBy("company", F.trunc("date_received", "month").alias("month"))
+        .agg(_ids())
+    )
+    prior = monthly.select(
+        F.col("company").alias("__pc"), F.add_months("month", 1).alias("__pm"),
+        F.col("complaints").alias("prior_month_complaints"),
+    )
+    out = monthly.join(
+        prior, (monthly["company"] == prior["__pc"]) & (monthly["month"] == prior["__pm"]), "left"
+    ).select("company", "month", "complaints",
+             F.coalesce("prior_month_complaints", F.lit(0)).alias("prior_month_complaints"))
+    growth = F.when(
+        F.col("prior_month_complaints") != 0,
+        (F.col("complaints") - F.col("prior_month_complaints")) / F.col("prior_month_complaints"),
+    )
+    return out.withColumn("growth", growth)
+
+
 def daily_company_counts(current: DataFrame) -> DataFrame:
     """Complaint ids per company and day received."""
     return (
