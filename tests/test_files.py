@@ -181,3 +181,21 @@ def test_demographics_load_from_files_matches_table_load(spark, documents):
     assert got.columns == expected.columns
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_zipped_csv_listing_and_odd_text(spark):
+    # Made-up rows: a byte-order mark, a CRLF inside a quoted field, an empty
+    # field, a header-only archive, and a non-archive file beside them.
+    root = tempfile.mkdtemp(prefix="nested-", dir="/tmp")
+    os.makedirs(os.path.join(root, "complaints", "2024", "01"))
+    text = "\ufeff" + _csv_text(["Product", "Complaint ID"], [["Loan\r\nsecond line", "7"], ["", "8"]])
+    _zip_csv(os.path.join(root, "complaints", "2024", "01", "a.zip"), [("x.csv", text)])
+    _zip_csv(os.path.join(root, "complaints", "b.zip"), [("y.csv", _csv_text(["Product", "Complaint ID"], []))])
+    with open(os.path.join(root, "complaints", "notes.txt"), "w") as f:
+        f.write("not an archive")
+    got = scan_zipped_csv(spark, os.path.join(root, "complaints"), ["product", "complaint_id"],
+                          recursive=True, relative_to=root).orderBy("line_no").collect()
+    assert [tuple(r) for r in got] == [
+        ("complaints/2024/01/a.zip", 1, "Loan\r\nsecond line", "7"),
+        ("complaints/2024/01/a.zip", 2, "", "8"),
+    ]
