@@ -231,7 +231,9 @@ def _relative_col(uri: F.Column, root: str | None) -> F.Column:
     from urllib.parse import unquote, urlparse
 
     base = unquote(urlparse(root).path).rstrip("/") + "/"
-    inner = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    encoded = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    # File URIs escape characters such as spaces as %XX but leave '+' as is.
+    inner = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(inner.startswith(base), F.substring(inner, len(base) + 1, 1 << 30)).otherwise(uri)
 
 

@@ -199,3 +199,22 @@ def test_zipped_csv_listing_and_odd_text(spark):
         ("complaints/2024/01/a.zip", 1, "Loan\r\nsecond line", "7"),
         ("complaints/2024/01/a.zip", 2, "", "8"),
     ]
+
+
+def test_json_names_below_a_root_with_spaces_and_plus(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="json-names-", dir="/tmp"), "land ing")
+    os.makedirs(os.path.join(root, "a+b"))
+    with open(os.path.join(root, "a+b", "x y.json"), "w") as f:
+        f.write('[{"zipcode": "00501"}, {"zipcode": null}]')
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("zipcode", T.StringType())])
+    got = scan_json_array(spark, root, schema, recursive=True, relative_to=root).orderBy("record_no").collect()
+    assert [tuple(r) for r in got] == [("a+b/x y.json", 1, "00501"), ("a+b/x y.json", 2, None)]
+
+
+def test_archive_names_below_a_root_with_spaces_and_plus(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="zip-names-", dir="/tmp"), "land ing")
+    os.makedirs(os.path.join(root, "a+b"))
+    _zip_csv(os.path.join(root, "a+b", "x y.zip"), [("c.csv", _csv_text(["Complaint ID"], [["5"]]))])
+    got = scan_zipped_csv(spark, root, ["complaint_id"], recursive=True, relative_to=root).collect()
+    assert [tuple(r) for r in got] == [("a+b/x y.zip", 1, "5")]
