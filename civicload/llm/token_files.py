@@ -8,6 +8,7 @@ groups that cannot hold a wanted document.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -16,16 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicload.llm.storage import written
+
 # Distinct words whose ids a worker remembers; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 1_000_000
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-class WordEncoder:
-    """Encodes texts word by word with a ``tokenizers`` definition (JSON), each distinct word once.
+class WordEncoder(dict):
+    """Token ids of words by a ``tokenizers`` definition (JSON), each distinct word worked out once.
 
-    Fits tokenizers whose tokens never span ASCII white space, so that a text's
-    ids are those of its words in order. Strings of special tokens in a text are
-    ordinary text.
+    Fits tokenizers that ignore case and white space and never join letters or
+    digits to the marks after them: a text's ids are then those of its words in
+    order, and a word's ids those of the word without its last marks and of these.
+    Strings of special tokens in a text are ordinary text. Ids are kept as
+    little-endian 32-bit integers.
     """
 
     _loaded: dict[str, WordEncoder] = {}
@@ -36,9 +42,11 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._ids: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._parts: dict[bytes, bytes] = {b"": b""}
 
     @classmethod
     def load(cls, name: str, definition: str) -> WordEncoder:
@@ -47,22 +55,36 @@ class WordEncoder:
             cls._loaded[name] = cls(definition)
         return cls._loaded[name]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Token ids of UTF-8 texts as little-endian 32-bit integers."""
-        if len(self._ids) > REMEMBERED_WORDS:
-            self._ids.clear()
-        words = [text.split() for text in texts]
-        new = list(set().union(*words).difference(self._ids))
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._ids.update((word, np.array(encoded.ids, "<u4").tobytes()) for word, encoded in zip(new, found))
-        return [b"".join(map(self._ids.__getitem__, w)) for w in words]
+    def _part(self, part: bytes) -> bytes:
+        if part not in self._parts:
+            if part.isalpha():  # plain small letters: the vocabulary applies as it is
+                ids = [token.id for token in self._model.tokenize(part.decode())]
+            else:
+                ids = self._tokenizer.encode(part.decode(), add_special_tokens=False).ids
+            self._parts[part] = struct.pack(f"<{len(ids)}I", *ids)
+        return self._parts[part]
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(MARKS)
+        if not (stem[-1:].isalnum() or stem and stem.decode()[-1].isalpha()):
+            stem = word
+        self[word] = ids = self._part(stem.lower() if stem.isascii() else stem) + self._part(word[len(stem):])
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        """Token ids of a UTF-8 text."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        if len(self._parts) > REMEMBERED_WORDS:
+            self._parts = {b"": b""}
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                       stripe_bytes: int = 64 << 20, rows_per_index: int = 10_000) -> None:
     """Encode ``docs`` (doc_id, text) and write them to ``path`` as ORC in ascending doc_id order.
 
-    Rows of the files: ``part`` (ascending with doc_id), ``doc_id`` and ``ids``,
+    Run lengths leave little for a compression codec, so none is used. Rows of the files: ``part`` (ascending with doc_id), ``doc_id`` and ``ids``,
     which end with ``end_id``. NULL and empty texts have that id alone. Rows
     without a doc_id come first; rows that share one stay beside each other. An
     empty table gives an ORC folder without rows.
@@ -75,7 +97,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         encoder = WordEncoder.load(tokenizer_file, definition.value)
         for batch in batches:
             for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                encoded = [ids + end for ids in encoder.encode([t or b"" for t in part.column(2).to_pylist()])]
+                encoded = [encoder.encode(t or b"") + end for t in part.column(2).to_pylist()]
                 ends = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype("int32")
                 ids = pa.array(np.frombuffer(b"".join(encoded), "<u4").astype("int32"))
                 yield pa.RecordBatch.from_arrays(
@@ -89,7 +111,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         .mapInArrow(encode, "part int, doc_id long, ids array<int>")
         .write.option("orc.stripe.size", stripe_bytes).option("orc.create.index", "true")
         .option("orc.row.index.stride", rows_per_index).option("orc.bloom.filter.columns", "doc_id")
-        .option("compression", "zstd").orc(path)
+        .option("compression", "none").orc(path)
     )
 
 
@@ -109,9 +131,10 @@ def token_spans(tokens: DataFrame) -> DataFrame:
     def crc32(ids):
         return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
 
-    rows = tokens.select("part", "doc_id", F.size("ids").cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32"))
+    rows = written(tokens.select(
+        "part", "doc_id", F.size("ids").cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32")), "token_spans")
     by_part = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = tokens.groupBy("part").agg(F.sum(F.size("ids")).alias("n")).select(
+    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(by_part), F.lit(0)).alias("before"))
     in_part = Window.partitionBy("part").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
     return rows.join(parts, "part").select(
