@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Pieces of text whose ids a worker remembers, and the longest piece worth it.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 1_500_000
 REMEMBERED_LENGTH = 64
 
 
@@ -39,12 +39,13 @@ class Ranks:
         self.longest = max(map(len, ranks), default=1)
         ends: dict[bytes, set[int]] = {}
         for token in ranks:
-            ends.setdefault(token[-2:], {1}).add(len(token))
-        #: Lengths of the tokens that end in these two bytes, longest first; then single bytes.
+            if len(token) > 2:
+                ends.setdefault(token[-3:], {1, 2}).add(len(token))
+        #: Lengths of the tokens that end in these three bytes, longest first; then two bytes and one.
         self.lengths = {end: sorted(sizes, reverse=True) for end, sizes in ends.items()}
         self._edges: dict[int, tuple[list, list]] = {}
         #: Answers of ``stay_apart`` so far.
-        self.known_apart: dict[tuple[int, int], bool] = {}
+        self.known_apart: dict[int, bool] = {}
 
     @classmethod
     def parse(cls, lines: Iterable[str]) -> Ranks:
@@ -91,7 +92,7 @@ class Ranks:
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether two tokens side by side are the encoding of their joined bytes."""
-        key = (left, right)
+        key = left * len(self.tokens) + right
         if key not in self.known_apart:
             if len(self.known_apart) > REMEMBERED_PIECES:
                 self.known_apart.clear()
@@ -111,19 +112,20 @@ class PrefixEncoding:
     def append(self, data: bytes) -> None:
         """Add bytes at the end; earlier prefixes keep their tokens."""
         ranks, last = self._ranks, self.last
-        ids, lengths, apart, stay_apart = ranks.ids, ranks.lengths, ranks.known_apart, ranks.stay_apart
+        ids, lengths, apart, size = ranks.ids.get, ranks.lengths.get, ranks.known_apart.get, len(ranks.tokens)
         near = bytes(self.data[-ranks.longest:])
         before = len(last) - len(near)
         near += data
         for end in range(len(last) - before + 1, len(near) + 1):
-            for length in lengths.get(near[end - 2:end], (1,)) if end > 1 else (1,):
+            for length in lengths(near[end - 3:end], (2, 1)) if end > 2 else (2, 1):
                 start = end - length
-                if start < 0 or (token := ids.get(near[start:end])) is None:
+                if start < 0 or (token := ids(near[start:end])) is None:
                     continue
                 if start + before == 0:
                     break
-                pair = (last[start + before - 1], token)
-                if apart[pair] if pair in apart else stay_apart(*pair):
+                left = last[start + before - 1]
+                free = apart(left * size + token)
+                if ranks.stay_apart(left, token) if free is None else free:
                     break
             last.append(token)
         self.data += data
