@@ -11,6 +11,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,13 @@ from pyspark.sql import functions as F
 from civicload.llm.storage import written
 
 # Distinct words whose ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
+# The characters that stand for bytes in byte-level vocabularies: visible ones for themselves, the others from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
 
 class WordEncoder(dict):
     """Token ids of words by a ``tokenizers`` definition (JSON), each distinct word worked out once.
@@ -57,10 +62,11 @@ class WordEncoder(dict):
 
     def _part(self, part: bytes) -> bytes:
         if part not in self._parts:
-            if part.isalpha():  # plain small letters: the vocabulary applies as it is
-                ids = [token.id for token in self._model.tokenize(part.decode())]
+            text = part.decode()
+            if text.isalpha() and text.islower() and is_normalized("NFC", text):  # the vocabulary applies as it is
+                ids = [token.id for token in self._model.tokenize(part.decode("latin-1").translate(_BYTE_CHARACTERS))]
             else:
-                ids = self._tokenizer.encode(part.decode(), add_special_tokens=False).ids
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             self._parts[part] = struct.pack(f"<{len(ids)}I", *ids)
         return self._parts[part]
 
