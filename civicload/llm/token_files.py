@@ -72,7 +72,7 @@ class WordEncoder(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(MARKS)
-        if not (stem[-1:].isalnum() or stem and stem.decode()[-1].isalpha()):
+        if not (stem[-1:].isalnum() or stem and stem.decode().lower()[-1].isalpha()):
             stem = word
         self[word] = ids = self._part(stem.lower() if stem.isascii() else stem) + self._part(word[len(stem):])
         return ids
