@@ -35,9 +35,11 @@ from civicload.llm.components import connected_components
 from civicload.llm.storage import written
 
 # Shingles counted in one task, gathered into one chunk, and texts searched in one task.
-COUNTED, CHUNK, BLOCK = 1_000_000, 1_000_000, 4096
+COUNTED, CHUNK, BLOCK = 1_000_000, 500_000, 4096
 # Shingles in this many texts are equally frequent for ordering.
 FREQUENT = 32
+# Distinct words whose hashes a worker remembers; beyond it the memory starts afresh.
+REMEMBERED_WORDS = 300_000
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
 
@@ -45,7 +47,7 @@ class _WordHashes(dict):
     """Hashes of words, worked out when first asked for."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
         self[word] = h = xxhash.xxh64_intdigest(word)
         return h

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from civicload.llm.storage import written
 
 # Distinct words whose ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 # The characters that stand for bytes in byte-level vocabularies: visible ones for themselves, the others from 256 on.
