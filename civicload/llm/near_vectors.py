@@ -27,9 +27,12 @@ def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 50, seed: int =
     """Mean and projection whose signs are the code of a vector.
 
     Principal directions first, then a rotation fitted by turns: the best codes
-    for the rotation, the best rotation for the codes.
+    for the rotation, the best rotation for the codes. The mean of the unit
+    vectors in ``sample`` is cut to half a unit: a vector close to the centre
+    would get a code of its own noise, unlike those of its near copies.
     """
     mean = sample.mean(0)
+    mean *= 0.5 / max(0.5, np.linalg.norm(mean))
     centred = sample - mean
     _, _, axes = np.linalg.svd(centred.T @ centred)
     axes = axes[:bits].T
@@ -110,9 +113,11 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, tables: int = 8
             rows["code"] = [c.tobytes() for c in np.packbits(signs, axis=1)]
             yield rows
 
+    kinds = dict(distinct.dtypes)
     coded = written(
         distinct.select("id", "copies", "label", F.size("embedding").alias("length"), F.col("embedding").alias("v"))
-        .mapInPandas(encode, "id long, copies long, label int, length int, v array<float>, code binary"), "near_vectors")
+        .mapInPandas(encode, f"id long, copies long, label {kinds['label']}, length int, v {kinds['embedding']}, code binary"),
+        "near_vectors")
     entry = ["label", "length", "entry_table", "entry_byte"]
     entries = coded.withColumn("entry_table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1)))).withColumn(
         "entry_byte", F.substring("code", F.col("entry_table") + 1, F.lit(1)))

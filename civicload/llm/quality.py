@@ -142,7 +142,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> A
         return text.map(measures, na_action=None)
 
     # The chosen labels are bounded by ``sample``.
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", measured("text").alias("x"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", measured("text").alias("x"))
     rows = rows.toPandas().sort_values(["doc_id", "quality"])
     x = np.array(rows["x"].tolist(), float).reshape(-1, len(MEASURES))
     return AdditiveModel.fit(x, rows["quality"].to_numpy(float))

@@ -94,6 +94,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0, date:
     one has their payload. Every writing task makes one archive per run, under a
     name of its own: if a task is run again, its captures name the new archive.
     """
+    pages = pages.select("page_id", "url", "html")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     keyed = pages.select("page_id", F.sha1(payload).alias("sha1"), F.octet_length(payload).alias("bytes"))
     last = keyed.where(F.col("bytes") >= revisit_bytes).groupBy("sha1").agg(F.max("page_id").alias("last"))
