@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from civicload.functions.text import MISSING_TOKENS, _col, is_blank_or_token
 
 INT_MAX = 2147483647
-_NUMERIC = r"^[0-9]+(\.[0-9]*)?$"
+_NUMERIC = r"^[0-9]+(\.[0-9]*)?\z"
+_BELOW_ZERO = r"^-0*[1-9][0-9]*(\.[0-9]*)?\z"
 
 
 def _truncated(c: Column) -> Column:
@@ -35,6 +36,6 @@ def id_reject_reason(c: Column | str, tokens=MISSING_TOKENS, max_value: int = IN
     numeric = c.rlike(_NUMERIC)
     return (
         F.when(is_blank_or_token(c, tokens), F.lit("blank"))
-        .when(numeric & (t.isNull() | (t > F.lit(max_value))), F.lit("out_of_range"))
+        .when(c.rlike(_BELOW_ZERO) | (numeric & (t.isNull() | (t > F.lit(max_value)))), F.lit("out_of_range"))
         .when(~numeric, F.lit("not_numeric"))
     )

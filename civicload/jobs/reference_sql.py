@@ -142,8 +142,14 @@ CLEAN_COMPLAINTS = f"WITH {_TYPED}, {_CLEAN_C}\nSELECT * FROM clean_c"
 
 DEDUP_COMPLAINTS = f"WITH {_TYPED}, {_CLEAN_C}, {_dedup_c(False)}\nSELECT * FROM dedup_c"
 
+_TIES = [
+    *[_text(f"r.{c}") for c in ("product", "issue", "company", "state", "submitted_via")], _DATE,
+    "r.zip_code", "r.tags", "r.date_sent_to_company", "r.company_response_to_consumer", "r.timely_response",
+    "r.consumer_complaint_narrative",
+]
+
 # For each accepted id, its most recent delivery with typed and raw fields.
-# Ties (same landing time and line) go to the greater path, then the smaller raw fields.
+# Ties (same landing time and line) go to the greater path, then the smaller values.
 _CURRENT = f"""
 cur AS (
   SELECT * EXCLUDE (rn, landed_at) FROM (
@@ -152,7 +158,7 @@ cur AS (
            {_text('r.state')} AS t_state, {_text('r.submitted_via')} AS t_via,
            {_text('r.issue')} AS t_issue, {_DATE} AS t_date, l.landed_at,
            row_number() OVER (PARTITION BY {_ID} ORDER BY l.landed_at DESC NULLS LAST, r.line_no DESC,
-             r.source_file DESC, r.date_received ASC NULLS FIRST, r.product ASC NULLS FIRST, r.sub_product ASC NULLS FIRST, r.issue ASC NULLS FIRST, r.sub_issue ASC NULLS FIRST, r.consumer_complaint_narrative ASC NULLS FIRST, r.company_public_response ASC NULLS FIRST, r.company ASC NULLS FIRST, r.state ASC NULLS FIRST, r.zip_code ASC NULLS FIRST, r.tags ASC NULLS FIRST, r.consumer_consent_provided ASC NULLS FIRST, r.submitted_via ASC NULLS FIRST, r.date_sent_to_company ASC NULLS FIRST, r.company_response_to_consumer ASC NULLS FIRST, r.timely_response ASC NULLS FIRST, r.consumer_disputed ASC NULLS FIRST, r.complaint_id ASC NULLS FIRST) AS rn
+             r.source_file DESC, {", ".join(c + " NULLS FIRST" for c in _TIES)}) AS rn
     FROM complaint_rows r
     LEFT JOIN (SELECT path, max(landed_at) AS landed_at FROM landed_files GROUP BY path) l
       ON r.source_file = l.path

@@ -15,9 +15,9 @@ from civicload.jobs import core
 from civicload.sources.tables import Tables
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+def _current(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return cp.current_rows(t.complaint_rows, t.landed_files)
+    return cp.current_rows(t.complaint_rows, t.landed_files, *fields)
 
 
 def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,17 +48,17 @@ def monthly_complaints_by_product(spark, data_dir):
 
 def company_timely_response_rate(spark, data_dir):
     """Share of each company's answered complaints that were timely."""
-    return rp.company_timely_response_rate(_current(spark, data_dir))
+    return rp.company_timely_response_rate(_current(spark, data_dir, "timely_response"))
 
 
 def response_lag_by_product(spark, data_dir):
     """Days from receipt to sending to the company, per product."""
-    return rp.response_lag_by_product(_current(spark, data_dir))
+    return rp.response_lag_by_product(_current(spark, data_dir, "date_sent_to_company"))
 
 
 def complaints_by_zip3_with_population(spark, data_dir):
     """Complaints per three-digit zip prefix beside the places and population under it."""
-    return rp.complaints_by_zip3_with_population(_current(spark, data_dir), core.dedup_demographics(spark, data_dir))
+    return rp.complaints_by_zip3_with_population(_current(spark, data_dir, "zip_code"), core.dedup_demographics(spark, data_dir))
 
 
 def channel_mix_by_year(spark, data_dir):
@@ -68,22 +68,22 @@ def channel_mix_by_year(spark, data_dir):
 
 def complaints_by_tag(spark, data_dir):
     """Complaints per consumer tag."""
-    return rp.complaints_by_tag(_current(spark, data_dir))
+    return rp.complaints_by_tag(_current(spark, data_dir, "tags"))
 
 
 def enrich_complaints_with_place(spark, data_dir):
     """Each current complaint with the place of its five-digit zip code."""
-    return rp.enrich_complaints_with_place(_current(spark, data_dir), core.dedup_demographics(spark, data_dir))
+    return rp.enrich_complaints_with_place(_current(spark, data_dir, "zip_code"), core.dedup_demographics(spark, data_dir))
 
 
 def company_response_outcomes(spark, data_dir):
     """Count and share of each response outcome per company."""
-    return rp.company_response_outcomes(_current(spark, data_dir))
+    return rp.company_response_outcomes(_current(spark, data_dir, "company_response_to_consumer"))
 
 
 def narrative_term_counts_by_product(spark, data_dir):
     """The twenty words found in the most narratives of each product."""
-    return rp.narrative_term_counts_by_product(_current(spark, data_dir)).withColumn("rank", F.col("rank").cast("int"))
+    return rp.narrative_term_counts_by_product(_current(spark, data_dir, "consumer_complaint_narrative")).withColumn("rank", F.col("rank").cast("int"))
 
 
 def yearly_complaint_growth_by_company(spark, data_dir):
@@ -133,6 +133,16 @@ def places_with_default_coordinates(spark, data_dir):
     return dp.places_with_default_coordinates(core.dedup_demographics(spark, data_dir))
 
 
+def validate_merged_table(spark, data_dir):
+    """Rows, missing and distinct values of each column of the state merge."""
+    return rp.validate_merged_table(core.dedup_demographics(spark, data_dir), core.dedup_complaints(spark, data_dir))
+
+
+def fill_missing_states(spark, data_dir):
+    """State of each current complaint, taken from its zip code where it names none."""
+    return rp.fill_missing_states(_current(spark, data_dir, "zip_code"), Tables(spark, data_dir).zip_profiles)
+
+
 # Demographic reports.
 
 def age_profile_by_state(spark, data_dir):
@@ -266,6 +276,12 @@ def stalled_load_runs(spark, data_dir):
     return hp.stalled_load_runs(t.landed_files, t.load_runs)
 
 
+def reconcile_archive_loads(spark, data_dir):
+    """Whether lines, refused rows and load history of each landed archive add up."""
+    t = Tables(spark, data_dir)
+    return hp.reconcile_archive_loads(t.landed_files, t.complaint_rows, t.load_runs)
+
+
 # Estimates and samples.
 
 def approx_distinct_companies_by_state(spark, data_dir):
@@ -283,7 +299,7 @@ def approx_distinct_complaints_by_month(spark, data_dir):
 def approx_lag_quantiles_by_product(spark, data_dir):
     """Approximate median and tail of the days-to-company lag per product."""
     from civicload.plans.estimates import approx_lag_quantiles_by_product as f
-    return f(_current(spark, data_dir))
+    return f(_current(spark, data_dir, "date_sent_to_company"))
 
 
 def approx_top_companies(spark, data_dir):
@@ -321,13 +337,13 @@ def resolve_place_entities(spark, data_dir):
 def classify_complaint_product(spark, data_dir):
     """Product predicted from the narrative for held-out complaints."""
     from civicload.plans.models import classify_product
-    return classify_product(_current(spark, data_dir), _held_out("id"))
+    return classify_product(_current(spark, data_dir, "consumer_complaint_narrative"), _held_out("id"))
 
 
 def predict_timely_response(spark, data_dir):
     """Probability of a timely response for held-out complaints."""
     from civicload.plans.models import predict_timely
-    return predict_timely(_current(spark, data_dir), _held_out("id"))
+    return predict_timely(_current(spark, data_dir, "timely_response"), _held_out("id"))
 
 
 def impute_population_2019(spark, data_dir):

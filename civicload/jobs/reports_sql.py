@@ -5,7 +5,7 @@ query per job over the source tables registered as views under their names.
 """
 
 from civicload.jobs.reference_sql import (
-    _CURRENT, _CLEAN_C, _CLEAN_D, _DATE, _FLAT, _FLAT_COLS, _ID, _TOKENS, _TYPED, _dedup_c, _dedup_d, _text,
+    MERGE_BY_STATE, _CURRENT, _CLEAN_C, _CLEAN_D, _DATE, _FLAT, _FLAT_COLS, _ID, _TOKENS, _TYPED, _dedup_c, _dedup_d, _text,
 )
 
 _SENT = _DATE.replace("date_received", "date_sent_to_company")
@@ -299,3 +299,27 @@ CHECK_PROFILE_ROOTS = """
 SELECT file_id, path, nullif(substr(ltrim(decode(first_bytes), ' ' || chr(9) || chr(10) || chr(13)), 1, 1), '') AS first_char
 FROM landed_files WHERE kind = 'demographics'
   AND coalesce(substr(ltrim(decode(first_bytes), ' ' || chr(9) || chr(10) || chr(13)), 1, 1), '') <> '['"""
+
+VALIDATE_MERGED_TABLE = f"""WITH m AS ({MERGE_BY_STATE})
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS null_rows, count(DISTINCT {c}) AS distinct_values FROM m"
+    for c in ("zipcode", "major_city", "demographics_state", "county", "product", "issue", "company", "complaints_state", "date_received"))
+
+FILL_MISSING_STATES = f"""WITH {_CURRENT},
+z AS (SELECT zipcode, state FROM zip_profiles WHERE state IS NOT NULL AND zipcode IS NOT NULL),
+a AS (SELECT k, first(state ORDER BY n DESC, state) AS s FROM (SELECT zipcode AS k, state, count(*) AS n FROM z GROUP BY 1, 2) GROUP BY k),
+b AS (SELECT k, first(state ORDER BY n DESC, state) AS s FROM (SELECT zipcode[1:3] AS k, state, count(*) AS n FROM z GROUP BY 1, 2) GROUP BY k)
+SELECT id, coalesce(t_state, a.s, b.s) AS state,
+  CASE WHEN t_state IS NOT NULL THEN 'complaint' WHEN a.s IS NOT NULL THEN 'zip' WHEN b.s IS NOT NULL THEN 'zip3' END AS state_source
+FROM cur LEFT JOIN a ON regexp_full_match(zip_code, '[0-9]{{5}}') AND a.k = zip_code
+LEFT JOIN b ON length(zip_code) = 5 AND regexp_matches(zip_code, '^[0-9]{{3}}') AND b.k = zip_code[1:3]"""
+
+RECONCILE_ARCHIVE_LOADS = f"""WITH r AS (
+  SELECT source_file, count(*) AS n, count(DISTINCT line_no) AS lines,
+         greatest(max(line_no), 0) - count(DISTINCT line_no) FILTER (line_no > 0) AS missing, count(*) FILTER ({_ID} IS NULL) AS bad
+  FROM complaint_rows GROUP BY 1),
+p AS (SELECT path, count(*) AS landings, bool_or(file_id IN (SELECT file_id FROM load_runs WHERE status = 'succeeded')) AS loaded
+      FROM landed_files WHERE kind = 'complaints' GROUP BY 1)
+SELECT path, landings, coalesce(n, 0) AS rows, coalesce(lines, 0) AS lines, coalesce(missing, 0) AS missing_lines,
+       coalesce(bad, 0) AS rejected_rows, loaded, loaded AND coalesce(n, 0) > 0 AND missing = 0 AS complete
+FROM p LEFT JOIN r ON source_file = path"""

@@ -82,14 +82,12 @@ def length_report(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
 def enforce_max_lengths(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Fail the job on any value longer than its limit; never cut text.
 
-    The check is inline (``raise_error`` inside the projection), so it costs
-    no extra pass: the first over-long value aborts whatever action runs the plan.
+    The check is a filter that keeps every row or raises, so it costs no extra
+    pass and holds whichever columns are read afterwards, even for a count.
     """
-    checked = {}
-    for c, n in limits.items():
-        col = F.col(c)
-        checked[c] = F.when(
-            F.char_length(col) > n,
-            F.raise_error(F.concat(F.lit(f"{c} longer than {n} characters: "), F.substring(col, 1, 60))),
-        ).otherwise(col)
-    return df.withColumns(checked)
+    too_long = [
+        F.when(F.char_length(c) > n, F.raise_error(
+            F.concat(F.lit(f"{c} longer than {n} characters: "), F.substring(c, 1, 60))).cast("boolean"))
+        for c, n in limits.items()
+    ]
+    return df.filter(F.coalesce(*too_long, F.lit(True)))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from civicload.functions import id_reject_reason, parse_date, to_int, to_text
 from civicload.operators import dedup_keep_first, enforce_max_lengths, filter_not_null, split_rejects
+from civicload.plans.demographics import refused_profile_files
+from civicload.plans.history import bad_archives
 
 # The seven typed columns of the complaints table, in table order.
 COMPLAINT_COLUMNS = ["id", "product", "issue", "company", "state", "submitted_via", "date_received"]
@@ -24,22 +26,15 @@ CLEAN_LENGTH_LIMITS = {"product": 255, "company": 255, "issue": 255, "state": 50
 DEDUP_KEYS = ["product", "issue", "company", "state"]
 
 
-def typed_projection(raw: DataFrame, missing_text: str | None = None, keep_raw: bool = False) -> list:
-    """Column expressions turning raw text into the typed columns.
-
-    ``keep_raw`` also carries every raw field through (prefixed ``raw_``), for
-    reports that need fields the typed table drops.
-    """
-    cols = [
+def typed_projection(raw: DataFrame, missing_text: str | None = None) -> list:
+    """Column expressions turning raw text into the typed columns."""
+    return [
         F.col("source_file"),
         F.col("line_no"),
         to_int("complaint_id").alias("id"),
         *[to_text(c, missing_text).alias(c) for c in TEXT_COLUMNS],
         parse_date("date_received").alias("date_received"),
     ]
-    if keep_raw:
-        cols += [F.col(c).alias(f"raw_{c}") for c in raw.columns if c not in ("source_file", "line_no")]
-    return cols
 
 
 def type_complaints(raw: DataFrame, missing_text: str | None = None):
@@ -77,29 +72,70 @@ def with_landing(rows: DataFrame, landed_files: DataFrame) -> DataFrame:
     return rows.join(land, rows["source_file"] == land["path"], "left").drop("path")
 
 
-def current_rows(raw: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """For each accepted id, the raw row of its most recent delivery.
+def _latest_first(*fields: str) -> list:
+    """Delivery order within an id: last landed first, then the highest line.
+
+    What ties after that goes to the greater path and the smaller values, so
+    that a pick is repeatable.
+    """
+    return [F.col("last_landed_at").desc_nulls_last(), F.col("line_no").desc(), F.col("source_file").desc(),
+            *[F.col(c).asc_nulls_first() for c in (*COMPLAINT_COLUMNS[1:], *fields)]]
+
+
+def current_rows(raw: DataFrame, landed_files: DataFrame, *fields: str) -> DataFrame:
+    """For each accepted id, the row of its most recent delivery.
 
-    The most recent delivery is the row whose file landed last, then the highest
-    line. Output: ``id``, the typed columns and every raw field as ``raw_<name>``.
-    ``row_number() = 1`` is planned as a partial top-1 per id before the shuffle.
+    Output: the typed columns and each raw field named in ``fields`` as
+    ``raw_<name>``. Other fields are neither read nor shuffled, so name only what
+    is needed: narratives are most of the data. ``row_number() = 1`` is planned as
+    a partial top-1 per id before the shuffle.
     """
     good = raw.filter(id_reject_reason("complaint_id").isNull())
-    typed = good.select(*typed_projection(good, keep_raw=True))
-    landed = with_landing(typed, landed_files)
-    # Remaining ties (same landing time and line) go to the greater path,
-    # then the smaller raw fields, so the pick is repeatable.
-    w = Window.partitionBy("id").orderBy(
-        F.col("last_landed_at").desc_nulls_last(), F.col("line_no").desc(), F.col("source_file").desc(),
-        *[F.col(f"raw_{c}").asc_nulls_first() for c in RAW_FIELDS],
-    )
+    names = [f"raw_{c}" for c in fields]
+    typed = good.select(*typed_projection(good), *[F.col(c).alias(n) for c, n in zip(fields, names)])
+    w = Window.partitionBy("id").orderBy(*_latest_first(*names))
     return (
-        landed.withColumn("__rank", F.row_number().over(w))
+        with_landing(typed, landed_files).withColumn("__rank", F.row_number().over(w))
         .filter("__rank = 1")
         .drop("__rank", "first_landed_at", "last_landed_at")
     )
 
 
+def complaint_history(raw: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Every version of each complaint over its deliveries, with the time it was current.
+
+    Per id and landing time one row counts, chosen like the current one.
+    Neighbouring deliveries that agree in all values are one version; a value that
+    returns later starts a new one.
+    """
+    values = [*COMPLAINT_COLUMNS[1:], "company_response"]
+    good = raw.filter(id_reject_reason("complaint_id").isNull())
+    typed = good.select(*typed_projection(good), to_text("company_response_to_consumer").alias("company_response"))
+    landing = Window.partitionBy("id", "last_landed_at").orderBy(*_latest_first("company_response"))
+    rows = with_landing(typed, landed_files).withColumn("__rank", F.row_number().over(landing)).filter("__rank = 1")
+    order = Window.partitionBy("id").orderBy(F.col("last_landed_at").asc_nulls_first())
+    value = F.struct(*values)
+    starts = F.lag("id").over(order).isNull() | ~value.eqNullSafe(F.lag(value).over(order))
+    return rows.withColumn("__starts", starts).filter("__starts").select(
+        "id", F.row_number().over(order).alias("version"), *values, F.col("last_landed_at").alias("valid_from"),
+        F.lead("last_landed_at").over(order).alias("valid_to"))
+
+
+def load_rejects(raw: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Everything the loads refuse: ``item, path, file_id, line_no, raw_id, reason``.
+
+    Item 'row' is a complaint row with an unusable id, item 'file' a landed
+    archive without exactly one member or a JSON file whose root is no array.
+    """
+    rows = type_complaints(raw)[1].select(
+        F.lit("row").alias("item"), F.col("source_file").alias("path"), F.lit(None).cast("bigint").alias("file_id"),
+        "line_no", F.col("complaint_id").alias("raw_id"), F.col("reject_reason").alias("reason"))
+    members = F.when(F.col("member_count") == 0, "no_member").otherwise("several_members")
+    files = bad_archives(landed_files).select("path", "file_id", members.alias("reason")).union(
+        refused_profile_files(landed_files).select("path", "file_id", F.lit("not_an_array")))
+    return rows.unionByName(files.withColumn("item", F.lit("file")), allowMissingColumns=True)
+
+
 def current_complaints(raw: DataFrame, landed_files: DataFrame) -> DataFrame:
     """One typed row per complaint id: its most recent delivery."""
     return current_rows(raw, landed_files).select(*COMPLAINT_COLUMNS)
@@ -166,7 +202,7 @@ def column_missing_profile(raw: DataFrame, fields=RAW_FIELDS) -> DataFrame:
         aggs += [
             F.count(F.when(col.isNull(), 1)).alias(f"__null_{c}"),
             F.count(F.when(col.isin(*MISSING_TOKENS), 1)).alias(f"__tok_{c}"),
-            F.count(F.when(~col.isin(*MISSING_TOKENS) & col.rlike(r"^\s+$"), 1)).alias(f"__blank_{c}"),
+            F.count(F.when(~col.isin(*MISSING_TOKENS) & col.rlike(r"(?U)^\s+\z"), 1)).alias(f"__blank_{c}"),
         ]
     wide = raw.agg(*aggs)
     rows = [

@@ -87,7 +87,7 @@ def refused_profile_files(landed_files: DataFrame) -> DataFrame:
     space (space, tab, CR, LF) of ``first_bytes``; NULL if there is none.
     """
     text = F.decode(F.col("first_bytes"), "ISO-8859-1")
-    first = F.regexp_extract(text, r"^[ \t\r\n]*(.)", 1)
+    first = F.regexp_extract(text, r"^[ \t\r\n]*([^ \t\r\n])", 1)
     return (
         landed_files.filter(F.col("kind") == "demographics")
         .select("file_id", "path", F.when(first != "", first).alias("first_char"))

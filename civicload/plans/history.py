@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicload.functions import micros_between
+from civicload.functions import id_reject_reason, micros_between
 
 
 def with_as_of(df: DataFrame, time_col: str, as_of=None) -> DataFrame:
@@ -112,3 +112,23 @@ def stalled_load_runs(landed_files: DataFrame, load_runs: DataFrame, as_of=None,
         hours.alias("hours_running"),
         F.coalesce("__ok_before", F.lit(False)).alias("loaded_before"),
     )
+
+
+def reconcile_archive_loads(landed_files: DataFrame, raw: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """Per landed complaints path: landings, rows, lines, gaps in the lines, refused rows, and whether it was loaded."""
+    landed = landed_files.filter(F.col("kind") == "complaints")
+    done = load_runs.filter(F.col("status") == "succeeded").select("file_id").distinct().withColumn("done", F.lit(True))
+    paths = landed.join(done, "file_id", "left").groupBy("path").agg(
+        F.count("*").alias("landings"), F.coalesce(F.max("done"), F.lit(False)).alias("loaded"))
+    lines = raw.groupBy("source_file").agg(
+        F.count("*").alias("n"), F.count_distinct("line_no").alias("distinct_lines"),
+        (F.greatest(F.max("line_no"), F.lit(0)) - F.count_distinct(F.when(F.col("line_no") > 0, F.col("line_no")))).alias("missing"),
+        F.count(id_reject_reason("complaint_id")).alias("rejected"))
+
+    def count(name: str):
+        return F.coalesce(name, F.lit(0)).cast("bigint")
+
+    return paths.join(lines, paths["path"] == lines["source_file"], "left").select(
+        "path", "landings", count("n").alias("rows"), count("distinct_lines").alias("lines"), count("missing").alias("missing_lines"),
+        count("rejected").alias("rejected_rows"), "loaded",
+        (F.col("loaded") & (count("n") > 0) & (count("missing") == 0)).alias("complete"))

@@ -195,6 +195,60 @@ def states_without_places(places: DataFrame, complaints: DataFrame) -> DataFrame
     return c.join(p, c["state"].eqNullSafe(p["__ps"]), "left_anti")
 
 
+def _column_profile(df: DataFrame, columns: list[str], *more) -> DataFrame:
+    """``column_name, rows, null_rows, distinct_values`` of rows that each stand for ``times`` rows."""
+    wide = df.agg(F.sum("times").alias("rows"), *[F.sum(F.when(F.col(c).isNull(), F.col("times"))).alias(f"null_{c}") for c in columns],
+                  *[F.count_distinct(c).alias(f"distinct_{c}") for c in columns], *[e.alias(n) for n, e in more])
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col("rows"), F.col(f"null_{c}").alias("null_rows"),
+                        F.col(f"distinct_{c}").alias("distinct_values")) for c in columns]
+    extra = [F.struct(F.lit(n).alias("column_name"), F.col(n).alias("rows"), F.col(n).alias("null_rows"),
+                      F.lit(0).cast("long").alias("distinct_values")) for n, _ in more]
+    return wide.select(F.explode(F.array(*entries, *extra)).alias("r")).select("r.*")
+
+
+def validate_merged_table(places: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Rows, NULLs and distinct values of each merged column, without building the merge.
+
+    A place stands in the merge once per complaint of its state, or once alone; a
+    complaint once per place of its state. Counting both sides with these weights
+    gives the merged table's counts.
+    """
+    p = places.select("zipcode", "major_city", F.col("state").alias("demographics_state"), "county")
+    c = complaints.select("product", "issue", "company", F.col("state").alias("complaints_state"), "date_received")
+    per_place = p.groupBy(F.col("demographics_state").alias("state")).agg(F.count("*").alias("times"))
+    per_complaint = c.groupBy(F.col("complaints_state").alias("state")).agg(F.count("*").alias("n"))
+    left = p.join(per_complaint, p["demographics_state"] == per_complaint["state"], "left").withColumn(
+        "times", F.coalesce("n", F.lit(1)))
+    right = c.join(per_place, c["complaints_state"] == per_place["state"])
+    alone = [(name, F.count(F.when(F.col("n").isNull(), 1))) for name in c.columns]
+    both = _column_profile(left, p.columns, *alone).union(_column_profile(right, c.columns))
+    return both.groupBy("column_name").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("rows", "null_rows", "distinct_values")])
+
+
+def fill_missing_states(current: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``id, state, state_source``: a complaint's own state, or that of its zip code.
+
+    A missing state is the one most demographic records of the five-digit zip code
+    carry, else the one most records of its three-digit prefix carry; ties go to
+    the state first in code-point order.
+    """
+    known = profiles.filter(F.col("zipcode").isNotNull() & F.col("state").isNotNull())
+
+    def usual(key: Column, name: str) -> DataFrame:
+        counts = known.groupBy(key.alias(name), "state").agg(F.count("*").alias("n"))
+        return counts.groupBy(name).agg(F.min_by("state", F.struct(-F.col("n"), "state")).alias(f"{name}_state"))
+
+    z = F.when(F.col("state").isNull(), F.col("raw_zip_code"))
+    asked = current.select("id", "state", F.when(z.rlike(r"^[0-9]{5}\z"), z).alias("asked_zip"),
+                           F.when((F.char_length(z) == 5) & z.rlike("^[0-9]{3}"), F.substring(z, 1, 3)).alias("asked_zip3"))
+    by_zip, by_zip3 = usual(F.col("zipcode"), "zip"), usual(F.substring("zipcode", 1, 3), "zip3")
+    return asked.join(by_zip, asked["asked_zip"] == by_zip["zip"], "left").join(
+        by_zip3, asked["asked_zip3"] == by_zip3["zip3"], "left").select(
+        "id", F.coalesce("state", "zip_state", "zip3_state").alias("state"),
+        F.when(F.col("state").isNotNull(), "complaint").when(F.col("zip_state").isNotNull(), "zip")
+        .when(F.col("zip3_state").isNotNull(), "zip3").alias("state_source"))
+
+
 def dedup_collapse_report(clean: DataFrame) -> DataFrame:
     """Per complaint dedup group: the surviving (lowest) id, rows and distinct ids."""
     return clean.groupBy("product", "issue", "company", "state").agg(
@@ -257,7 +311,7 @@ def place_per_zip(places: DataFrame) -> DataFrame:
 def enrich_complaints_with_place(current: DataFrame, places: DataFrame) -> DataFrame:
     """Each current complaint with the place of its five-digit zip code, if any."""
     z = F.col("raw_zip_code")
-    c = current.select("id", z.alias("zip_code"), F.when(z.rlike(r"^[0-9]{5}$"), z.cast("int")).alias("__zip"))
+    c = current.select("id", z.alias("zip_code"), F.when(z.rlike(r"^[0-9]{5}\z"), z.cast("int")).alias("__zip"))
     p = place_per_zip(places).select(
         F.col("zipcode").alias("__pzip"), "major_city", "county",
         F.col("state").alias("place_state"), "population_2019",

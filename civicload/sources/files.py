@@ -248,7 +248,7 @@ def _documents(spark: SparkSession, paths: str | Iterable[str], recursive: bool
 
 
 def _root_char() -> F.Column:
-    first = F.regexp_extract(F.col("__text"), r"^[ \t\r\n]*(.)", 1)
+    first = F.regexp_extract(F.col("__text"), r"^[ \t\r\n]*([^ \t\r\n])", 1)
     return F.when(first != "", first)
 
 

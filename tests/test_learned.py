@@ -19,7 +19,7 @@ def d(tables_root):
 
 def _current_raw(spark, d):
     t = Tables(spark, d)
-    return cp.current_rows(t.complaint_rows, t.landed_files)
+    return cp.current_rows(t.complaint_rows, t.landed_files, "timely_response")
 
 
 def test_product_classifier_accuracy(spark, d):
