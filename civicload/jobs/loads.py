@@ -1,26 +1,36 @@
 """Jobs that write tables: loads, upserts, backfills, refreshes and exports.
 
-Each job works in a fresh folder under the session's shared work folder
-(``spark.checkpoint.dir``), seeds the target from the stored table where the
-job starts from one, applies its change as one commit and returns the
-table's contents afterwards.
+Each job takes the ``root`` folder that holds its tables and returns the target's
+contents afterwards. Jobs that replace tables keep them, by default, in one
+lasting folder per data folder below the session's shared work folder
+(``spark.checkpoint.dir``), so the next run replaces what this one left. Jobs that
+change a table of stored complaints start, by default, from those of the data
+folder in a fresh root; pass a lasting ``root`` to carry the table on.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicload.operators import inner_join, rename_columns, select_columns
 from civicload.operators.constraints import KeyViolation
 from civicload.plans import complaints as cp
+from civicload.plans import demographics as dp
 from civicload.plans import loads as lp
-from civicload.plans.responses import latest_response_per_complaint
+from civicload.plans import responses as resp
+from civicload.plans.merge import merge_places_complaints
 from civicload.sources import jdbc
-from civicload.sources.publish import commit, new_run_root, publish, read_published, stage
+from civicload.sources.publish import (
+    commit, lasting_root, new_run_root, publish, publish_together, read_published, stage,
+)
 from civicload.sources.tables import Tables
+from civicload.sources.typed_tables import ColumnSpec, create_table_as
 from civicload.jobs import core
 
 log = logging.getLogger(__name__)
@@ -36,13 +46,79 @@ def _batch7(typed: DataFrame) -> DataFrame:
     return typed.select(F.col("id").cast("bigint").alias("id"), *cp.COMPLAINT_COLUMNS[1:])
 
 
-def load_complaints_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def _replace(spark: SparkSession, data_dir: str, root: str | None, job: str, tables: dict[str, DataFrame]) -> DataFrame:
+    root = root or lasting_root(spark, data_dir, job)
+    publish_together(spark, root, tables)
+    return read_published(spark, root, next(iter(tables)))
+
+
+def ingest_complaints(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the typed complaints, and beside them the raw rows with an unusable id and the reason."""
+    typed, rejects = cp.type_complaints(Tables(spark, data_dir).complaint_rows)
+    return _replace(spark, data_dir, root, "ingest_complaints", {"complaints_typed": typed, "complaint_rejects": rejects})
+
+
+def ingest_demographics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the demographics table, and list the refused files by path beside it."""
+    return _replace(spark, data_dir, root, "ingest_demographics", {
+        "demographics": core.ingest_demographics(spark, data_dir),
+        "refused_files": dp.refused_profile_files(Tables(spark, data_dir).landed_files)})
+
+
+def clean_complaints(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the cleaned complaints; any over-long text fails the job and keeps the old table."""
+    return _replace(spark, data_dir, root, "clean_complaints", {"complaints_clean": core.clean_complaints(spark, data_dir)})
+
+
+def clean_demographics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the cleaned and numbered places."""
+    return _replace(spark, data_dir, root, "clean_demographics", {"demographics_clean": core.clean_demographics(spark, data_dir)})
+
+
+def dedup_response_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the response feed without re-sent copies."""
+    events = resp.dedup_response_events(Tables(spark, data_dir).company_responses)
+    return _replace(spark, data_dir, root, "dedup_response_events", {"response_events": events})
+
+
+def complaint_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write every version of each complaint with the time it was current."""
+    t = Tables(spark, data_dir)
+    return _replace(spark, data_dir, root, "complaint_history", {"complaint_history": cp.complaint_history(t.complaint_rows, t.landed_files)})
+
+
+def store_load_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store what the loads refuse: a list of rows and files with reasons, and the refused rows with all their fields."""
+    t = Tables(spark, data_dir)
+    return _replace(spark, data_dir, root, "store_load_rejects", {
+        "load_rejects": cp.load_rejects(t.complaint_rows, t.landed_files),
+        "complaint_rejects": cp.type_complaints(t.complaint_rows)[1]})
+
+
+MIGRATED_SPEC = [
+    ColumnSpec("complaint_id", "bigint"), ColumnSpec("product", "string", 255), ColumnSpec("issue", "string"),
+    ColumnSpec("company", "string", 255), ColumnSpec("state", "string", 50), ColumnSpec("submitted_via", "string", 255),
+    ColumnSpec("date_received", "date"),
+]
+
+
+def migrate_stored_complaints(spark: SparkSession, data_dir: str, root: str | None = None,
+                              names: Mapping[str, str] = {"id": "complaint_id"}) -> DataFrame:
+    """Copy the stored complaints into a new typed table under new column names, with real NULLs for the text 'nan'."""
+    stored = select_columns(_stored(spark, data_dir), cp.COMPLAINT_COLUMNS)
+    filled = stored.withColumns({c: F.when(F.col(c) != "nan", F.col(c)) for c in cp.TEXT_COLUMNS})
+    renamed = rename_columns(filled, names)
+    spec = [dataclasses.replace(c, name=new) for c, new in zip(MIGRATED_SPEC, renamed.columns)]
+    return create_table_as(renamed, root or new_run_root(spark, "migrate_stored_complaints"), "complaints", spec, renamed.columns)
+
+
+def load_complaints_strict(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the typed batch all-or-nothing under the primary key on id.
 
     A batch with any violation is refused whole: the violating ids are
     published beside the table and logged, and the table stays as stored.
     """
-    root = new_run_root(spark, "load_complaints_strict")
+    root = root or new_run_root(spark, "load_complaints_strict")
     lp.seed_table(_stored(spark, data_dir), root, COMPLAINTS_TABLE)
     try:
         return lp.append_strict(_batch7(core.ingest_complaints(spark, data_dir)), root, COMPLAINTS_TABLE)
@@ -60,18 +136,18 @@ def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return picked.select(F.col("id").cast("bigint"), *[F.col(f"__r.{c}").alias(c) for c in cp.COMPLAINT_COLUMNS[1:]])
 
 
-def load_complaints_skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_complaints_skip_existing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append only ids new to the stored table, each as its earliest delivery."""
-    root = new_run_root(spark, "load_complaints_skip_existing")
+    root = root or new_run_root(spark, "load_complaints_skip_existing")
     lp.seed_table(_stored(spark, data_dir), root, COMPLAINTS_TABLE)
     table, skipped = lp.append_new(first_deliveries(spark, data_dir), root, COMPLAINTS_TABLE)
     log.info("load_complaints_skip_existing: %d ids already stored were skipped", skipped)
     return table
 
 
-def upsert_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_complaints(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the current delivery of each complaint into the stored table."""
-    root = new_run_root(spark, "upsert_complaints")
+    root = root or new_run_root(spark, "upsert_complaints")
     lp.seed_table(_stored(spark, data_dir), root, COMPLAINTS_TABLE)
     current = _batch7(core.current_complaints(spark, data_dir))
     return lp.upsert(current, root, COMPLAINTS_TABLE)
@@ -101,15 +177,21 @@ def resume_pending(spark: SparkSession, data_dir: str, root: str, target: str =
     pending = _distinct_lines(typed.join(done, typed["source_file"] == done["path"], "left_anti"))
     started = dt.datetime.now()
     lp.seed_table(typed.limit(0), root, target)
-    path = publish(pending, root, target, mode="append")
+    files = t.complaint_rows.select("source_file").distinct().join(done, F.col("source_file") == done["path"], "left_anti")
+    try:
+        path = publish(pending, root, target, mode="append")
+    except Exception:
+        lp.record_file_runs(root, files.withColumn("count", F.lit(None)), "complaints", started, dt.datetime.now(), "failed")
+        raise
     per_file = spark.read.parquet(path).groupBy("source_file").count()
-    lp.record_file_runs(root, per_file, "complaints", started, dt.datetime.now())
+    counts = files.join(per_file, "source_file", "left").fillna(0, ["count"])
+    lp.record_file_runs(root, counts, "complaints", started, dt.datetime.now())
     return read_published(spark, root, target)
 
 
-def resume_pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_pending_loads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Restart the complaint load: the typed rows of every archive not yet loaded."""
-    return resume_pending(spark, data_dir, new_run_root(spark, "resume_pending_loads"))
+    return resume_pending(spark, data_dir, root or new_run_root(spark, "resume_pending_loads"))
 
 
 def backfill_path(spark: SparkSession, data_dir: str) -> str | None:
@@ -143,10 +225,10 @@ def reload_archive_into(spark: SparkSession, data_dir: str, root: str, path: str
     return read_published(spark, root, target).filter(F.col("source_file") == F.lit(path))
 
 
-def reload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Backfill the most recently landed complaint archive."""
     path = backfill_path(spark, data_dir)
-    root = new_run_root(spark, "reload_archive")
+    root = root or new_run_root(spark, "reload_archive")
     if path is None:
         return core.ingest_complaints(spark, data_dir).limit(0)
     return reload_archive_into(spark, data_dir, root, path)
@@ -158,9 +240,9 @@ def refresh_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return read_published(df.sparkSession, root, name)
 
 
-def refresh_merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_merged_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the merged table with a fresh state merge, never leaving it empty or partial."""
-    root = new_run_root(spark, "refresh_merged_table")
+    root = root or lasting_root(spark, data_dir, "refresh_merged_table")
     return refresh_table(core.merge_by_state(spark, data_dir), root, "merged")
 
 
@@ -175,9 +257,6 @@ def nightly(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     staged = [stage(typed, root, "complaints_typed"), stage(flat, root, "demographics")]
     typed_r = spark.read.parquet(staged[0][2])
     flat_r = spark.read.parquet(staged[1][2])
-    from civicload.plans import demographics as dp
-    from civicload.plans.merge import merge_places_complaints
-
     clean_c = cp.clean_complaints(typed_r)
     clean_d = dp.clean_demographics(flat_r)
     staged += [stage(clean_c, root, "complaints_clean"), stage(clean_d, root, "demographics_clean")]
@@ -190,9 +269,9 @@ def nightly(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return read_published(spark, root, "merged")
 
 
-def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The daily job: ingest both sources, clean, deduplicate, merge and publish."""
-    return nightly(spark, data_dir, new_run_root(spark, "nightly_refresh"))
+    return nightly(spark, data_dir, root or lasting_root(spark, data_dir, "nightly_refresh"))
 
 
 def complaint_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,12 +279,12 @@ def complaint_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     s = t.stored_complaints.select("id", "product")
     r = t.company_responses.select("complaint_id", "response")
-    return s.join(r, s["id"] == r["complaint_id"], "inner").select("id", "product", "response")
+    return inner_join(s, r, ["id"], ["complaint_id"]).select("id", "product", "response")
 
 
-def refresh_complaint_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_complaint_responses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Empty and refill the complaint-response table as one switch."""
-    root = new_run_root(spark, "refresh_complaint_responses")
+    root = root or lasting_root(spark, data_dir, "refresh_complaint_responses")
     return refresh_table(complaint_responses(spark, data_dir), root, "complaint_responses")
 
 
@@ -215,26 +294,32 @@ def publish_by_month(clean: DataFrame, root: str, name: str = "complaints_by_mon
         "received_year": F.year("date_received").cast("int"),
         "received_month": F.month("date_received").cast("int"),
     })
-    publish(out, root, name, partition_by=["received_year", "received_month"])
+    # Each month goes to a few tasks, so it gets a few files instead of one from every task.
+    spread = out.repartition("received_year", "received_month", F.pmod(F.xxhash64("id"), F.lit(8)))
+    publish(spread, root, name, partition_by=["received_year", "received_month"])
     back = read_published(clean.sparkSession, root, name)
     return back.select(*cp.COMPLAINT_COLUMNS, F.col("received_year").cast("int"), F.col("received_month").cast("int"))
 
 
-def publish_complaints_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_complaints_by_month(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cleaned complaints written partitioned by year and month received, read back."""
-    return publish_by_month(core.clean_complaints(spark, data_dir), new_run_root(spark, "publish_complaints_by_month"))
+    return publish_by_month(core.clean_complaints(spark, data_dir), root or lasting_root(spark, data_dir, "publish_complaints_by_month"))
 
 
-def export_merged_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_merged_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, user: str | None = None,
+                       password: str | None = None, mode: str = "replace") -> DataFrame:
     """Publish the merged result to a database table over JDBC and read it back.
 
-    Without a configured database this uses an in-process embedded database
-    that lives only as long as the session.
+    ``mode`` replaces the table's rows or appends to them. Without a user the login
+    is that of the process. Without a ``url`` here or in the session setting
+    ``spark.civicload.jdbc.url`` this uses an in-process embedded database that
+    lives only as long as the session.
     """
-    url = spark.conf.get("spark.civicload.jdbc.url", None) or jdbc.embedded_url("civicload")
+    url = url or spark.conf.get("spark.civicload.jdbc.url", None) or jdbc.embedded_url("civicload")
+    props = jdbc.connection_properties(user, password)
     merged = core.merge_by_state(spark, data_dir)
-    jdbc.replace_table(merged, url, "MERGED_BY_STATE", {})
-    return jdbc.read_table(spark, url, "MERGED_BY_STATE", merged.schema)
+    {"replace": jdbc.replace_table, "append": jdbc.append_rows}[mode](merged, url, "MERGED_BY_STATE", props)
+    return jdbc.read_table(spark, url, "MERGED_BY_STATE", merged.schema, props, split_by=("zipcode", 0, 100_000))
 
 
 def complaint_changes_since_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +339,7 @@ def complaint_changes_since_stored(spark: SparkSession, data_dir: str) -> DataFr
 
 def status_table(ids: DataFrame, responses: DataFrame) -> DataFrame:
     """One status row per id from its latest response event (NULL and 0 without events)."""
-    latest = latest_response_per_complaint(responses)
+    latest = resp.latest_response_per_complaint(responses)
     j = ids.join(latest, ids["id"] == latest["complaint_id"], "left")
     return j.select(
         "id", F.col("response").alias("last_response"), F.col("event_time").alias("last_response_at"),
@@ -262,7 +347,7 @@ def status_table(ids: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def complaint_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_status_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the latest company response per complaint into a status table keyed by id."""
     t = Tables(spark, data_dir)
     ids = (
@@ -270,6 +355,6 @@ def complaint_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(core.current_complaints(spark, data_dir).select(F.col("id").cast("bigint")))
         .distinct()
     )
-    root = new_run_root(spark, "complaint_status_upsert")
+    root = root or new_run_root(spark, "complaint_status_upsert")
     lp.seed_table(status_table(ids, t.company_responses.limit(0)), root, "complaint_status")
     return lp.upsert(status_table(ids, t.company_responses), root, "complaint_status")

@@ -4,7 +4,9 @@ Same conventions as ``reference_sql``: DuckDB dialect, one self-contained
 query per job over the source tables registered as views under their names.
 """
 
-from civicload.jobs.reference_sql import CURRENT_COMPLAINTS, MERGE_BY_STATE, _CLEAN_C, _TYPED
+from civicload.jobs.reference_sql import (
+    CURRENT_COMPLAINTS, MERGE_BY_STATE, _CLEAN_C, _DATE, _ID, _TOKENS, _TYPED, _text,
+)
 
 _COLS = "id, product, issue, company, state, submitted_via, date_received"
 
@@ -75,3 +77,32 @@ l AS (SELECT complaint_id, response, event_time, timely, events FROM (
 SELECT ids.id, l.response AS last_response, l.event_time AS last_response_at, l.timely,
        coalesce(l.events, 0) AS responses
 FROM ids LEFT JOIN l ON ids.id = l.complaint_id"""
+
+_VALUES = "product, issue, company, state, submitted_via, date_received, company_response"
+
+COMPLAINT_HISTORY = f"""WITH l AS (SELECT path, max(landed_at) AS t FROM landed_files GROUP BY 1),
+d AS (
+  SELECT {_ID} AS id, {", ".join(f"{_text(c)} AS {c}" for c in ("product", "issue", "company", "state", "submitted_via"))},
+         {_DATE} AS date_received, {_text("company_response_to_consumer")} AS company_response, line_no, source_file, t
+  FROM complaint_rows LEFT JOIN l ON source_file = path),
+f AS (SELECT *, row_number() OVER (PARTITION BY id, t ORDER BY line_no DESC, source_file DESC,
+        {", ".join(f"{c} NULLS FIRST" for c in _VALUES.split(", "))}) AS n FROM d WHERE id IS NOT NULL),
+v AS (SELECT *, lag(id) OVER w IS NULL OR row({_VALUES}) IS DISTINCT FROM lag(row({_VALUES})) OVER w AS starts
+      FROM f WHERE n = 1 WINDOW w AS (PARTITION BY id ORDER BY t NULLS FIRST))
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, {_VALUES}, t AS valid_from, lead(t) OVER w AS valid_to
+FROM v WHERE starts WINDOW w AS (PARTITION BY id ORDER BY t NULLS FIRST)"""
+
+STORE_LOAD_REJECTS = f"""SELECT 'row' AS item, source_file AS path, NULL AS file_id, line_no, complaint_id AS raw_id,
+  CASE WHEN complaint_id IS NULL OR complaint_id IN ({_TOKENS}) THEN 'blank'
+       WHEN regexp_full_match(complaint_id, '[0-9]+(\\.[0-9]*)?|-0*[1-9][0-9]*(\\.[0-9]*)?') THEN 'out_of_range'
+       ELSE 'not_numeric' END AS reason
+FROM complaint_rows WHERE {_ID} IS NULL
+UNION ALL
+SELECT 'file', path, file_id, NULL, NULL, CASE WHEN coalesce(len(member_names), 0) = 0 THEN 'no_member' ELSE 'several_members' END
+FROM landed_files WHERE kind = 'complaints' AND coalesce(len(member_names), 0) <> 1
+UNION ALL
+SELECT 'file', path, file_id, NULL, NULL, 'not_an_array' FROM landed_files
+WHERE kind = 'demographics' AND NOT regexp_matches(decode(first_bytes), '^[ \\t\\r\\n]*\\[')"""
+
+MIGRATE_STORED_COMPLAINTS = "SELECT id AS complaint_id, " + ", ".join(
+    f"nullif({c}, 'nan') AS {c}" for c in ("product", "issue", "company", "state", "submitted_via")) + ", date_received FROM stored_complaints"

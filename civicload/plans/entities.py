@@ -1,35 +1,17 @@
 """Entity resolution: company spellings and demographic records of one place.
 
-Company clusters are connected components found by iterative minimum-label
-propagation over a bipartite graph (spelling - complaint id, spelling -
-folded spelling). Each round is two grouped minimums and joins; an id or a
-folded spelling with many spellings is one group key, never expanded into
-pairs. Lineage is cut with ``checkpoint()`` into the session's checkpoint
-folder every few rounds.
+Company clusters are the connected components of a graph whose links join each
+spelling to its complaint ids and to its folded form. An id or a folded form with
+many spellings is one node, never expanded into pairs.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicload.functions import fold_spelling
-
-log = logging.getLogger(__name__)
-
-MAX_ROUNDS = 100
-CHECKPOINT_EVERY = 3
-
-
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        d = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if d is None:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        sc.setCheckpointDir(d)
+from civicload.operators.components import connected_components
 
 
 def cluster_company_names(typed: DataFrame) -> DataFrame:
@@ -37,32 +19,15 @@ def cluster_company_names(typed: DataFrame) -> DataFrame:
 
     ``cluster`` is the smallest folded spelling in the component.
     """
-    _ensure_checkpoint_dir(typed)
     rows = typed.filter(F.col("company").isNotNull())
-    spellings = rows.select("company").distinct().withColumn("folded", fold_spelling("company")).cache()
-    by_id = rows.select("id", "company").distinct().cache()
-    labels = spellings.select("company", F.col("folded").alias("label"))
-    for i in range(MAX_ROUNDS):
-        per_id = by_id.join(labels, "company").groupBy("id").agg(F.min("label").alias("l"))
-        from_ids = by_id.join(per_id, "id").groupBy("company").agg(F.min("l").alias("l_id"))
-        per_fold = spellings.join(labels, "company").groupBy("folded").agg(F.min("label").alias("l"))
-        from_fold = spellings.join(per_fold, "folded").select("company", F.col("l").alias("l_fold"))
-        new = (
-            labels.join(from_ids, "company", "left").join(from_fold, "company", "left")
-            .select("company", F.least("label", "l_id", "l_fold").alias("label"))
-        )
-        new = new.checkpoint() if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "company").filter(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = new
-        log.info("cluster_company_names round %d: %d labels changed", i + 1, changed)
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    size = F.count(F.lit(1)).over(Window.partitionBy("label"))
-    return labels.select("company", F.col("label").alias("cluster"), size.cast("bigint").alias("cluster_size"))
+    spelling = F.concat(F.lit("c"), "company")
+    links = rows.select(spelling.alias("a"), F.concat(F.lit("i"), F.col("id").cast("string")).alias("b")).union(
+        rows.select(spelling, F.concat(F.lit("f"), fold_spelling("company"))))
+    groups = connected_components(links)
+    named = groups.filter(F.col("id").startswith("c")).select(F.substring("id", 2, 1 << 30).alias("company"), "component")
+    clusters = named.groupBy("component").agg(
+        F.min(fold_spelling("company")).alias("cluster"), F.count("*").alias("cluster_size"))
+    return named.join(clusters, "component").select("company", "cluster", "cluster_size")
 
 
 def resolve_place_entities(flat: DataFrame, max_km: float = 25.0) -> DataFrame:

@@ -97,15 +97,16 @@ def record_runs(spark: SparkSession, root: str, runs: list[tuple]) -> None:
         publish(spark.createDataFrame(runs, RUN_SCHEMA), root, "load_history", mode="append")
 
 
-def record_file_runs(root: str, counts: DataFrame, target: str, started_at, finished_at) -> None:
-    """Append one succeeded run per file from ``counts`` (``source_file, count``),
+def record_file_runs(root: str, counts: DataFrame, target: str, started_at, finished_at,
+                     status: str = "succeeded") -> None:
+    """Append one run per file from ``counts`` (``source_file, count``),
     written by the executors without passing the counts through the driver."""
     runs = counts.select(
         F.col("source_file"),
         F.lit(target).alias("target"),
         F.lit(started_at).cast("timestamp").alias("started_at"),
         F.lit(finished_at).cast("timestamp").alias("finished_at"),
-        F.lit("succeeded").alias("status"),
+        F.lit(status).alias("status"),
         F.col("count").cast(RUN_SCHEMA["rows"].dataType).alias("rows"),
     )
     publish(runs, root, "load_history", mode="append")

@@ -3,10 +3,11 @@
 A published table ``name`` under a root folder is
 
 * ``<root>/<name>/data/<version>/`` - one complete Parquet dataset per write, and
-* ``<root>/<name>/versions/`` - a small Parquet log with one row per committed write.
+* ``<root>/commits/`` - a small Parquet log with one file per commit and a row per table in it.
 
 A write first fills a fresh version folder; only after that job succeeds is a
-row appended to the log. A ``replace`` commit starts a new snapshot; an
+file added to the log. A commit of several tables is one file, so readers switch
+to all of its tables or to none. A ``replace`` commit starts a new snapshot; an
 ``append`` commit adds its folder to the current one, so appends never rewrite
 earlier data. Readers take the folders of the newest snapshot, so they see
 either the old contents or the new ones, never an empty or partial table, and a
@@ -17,6 +18,7 @@ Spark writes, so the root may be any Hadoop-compatible shared file system.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -64,9 +66,7 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark = df.sparkSession
-    entry = spark.createDataFrame([(version, path, name, mode)], _LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{name}/versions")
+    commit(df.sparkSession, root, [(name, version, path)], mode)
     return path
 
 
@@ -76,9 +76,9 @@ def snapshot_paths(spark: SparkSession, root: str, name: str) -> list[str]:
     The log holds one small row per commit, so reading it on the driver is
     bounded by the number of commits, not by the data.
     """
-    log_path = f"{root.rstrip('/')}/{name}/versions"
     try:
-        rows = spark.read.schema(_LOG_SCHEMA).parquet(log_path).select("version", "path", "op").collect()
+        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/commits")
+        rows = log.filter(F.col("table") == name).select("version", "path", "op").collect()
     except Exception as exc:  # no log yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return []
@@ -111,6 +111,11 @@ def new_run_root(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{_new_version()}"
 
 
+def lasting_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The folder in which a job keeps its tables from run to run, one per data folder."""
+    return f"{work_root(spark)}/{job}/{hashlib.sha1(data_dir.encode()).hexdigest()}"
+
+
 def stage(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> tuple[str, str, str]:
     """Write ``df`` as a future version of ``name`` without committing it.
 
@@ -126,8 +131,25 @@ def stage(df: DataFrame, root: str, name: str, partition_by: list[str] | None =
     return name, version, path
 
 
-def commit(spark: SparkSession, root: str, staged: list[tuple[str, str, str]]) -> None:
-    """Switch readers of every staged table to its new version (one log row per table)."""
-    for name, version, path in staged:
-        entry = spark.createDataFrame([(version, path, name, "replace")], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{name}/versions")
+def commit(spark: SparkSession, root: str, staged: list[tuple[str, str, str]], mode: str = "replace") -> None:
+    """Switch readers of all staged tables to their new versions in one step."""
+    stamp = _new_version()
+    entries = spark.createDataFrame([(stamp, path, name, mode) for name, _, path in staged], _LOG_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/commits")
+
+
+def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
+    """Replace several tables at once; if any of them fails, all keep their contents."""
+    commit(spark, root, [stage(df, root, name) for name, df in tables.items()])
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder that does not exist yet, in storage all executors share."""
+    return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet and read back: computed once, however often it is used."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -114,11 +114,7 @@ def conform_schema(df: DataFrame, spec: Sequence[ColumnSpec]) -> DataFrame:
     return df.select(*[_conform(F.col(c.name), types[c.name], c).alias(c.name) for c in spec])
 
 
-def insert_select(df: DataFrame, root: str, name: str, spec: Sequence[ColumnSpec],
-                  columns: Sequence[str] | None = None) -> DataFrame:
-    """Append ``df`` into table ``name``: its columns by position into ``columns``
-    (all table columns when omitted); the other columns take their defaults."""
-    spark = df.sparkSession
+def _positioned(df: DataFrame, spec: Sequence[ColumnSpec], columns: Sequence[str] | None) -> DataFrame:
     targets = list(columns) if columns is not None else [c.name for c in spec]
     if len(targets) != len(df.columns):
         raise ValueError(f"{len(df.columns)} values for {len(targets)} target columns")
@@ -129,5 +125,24 @@ def insert_select(df: DataFrame, root: str, name: str, spec: Sequence[ColumnSpec
     positioned = df.select(*[F.col(f"`{src}`").alias(t) for src, t in zip(df.columns, targets)])
     full = positioned.select(
         *[F.col(c.name) if c.name in targets else F.lit(c.default).alias(c.name) for c in spec])
-    publish(conform_schema(full, spec), root, name, mode="append")
-    return read_published(spark, root, name)
+    return conform_schema(full, spec)
+
+
+def create_table_as(df: DataFrame, root: str, name: str, spec: Sequence[ColumnSpec],
+                    columns: Sequence[str] | None = None) -> DataFrame:
+    """Create a table and fill it from ``df`` as ``insert_select`` does, in one commit.
+
+    An existing name is an error, and a failed insert leaves no table.
+    """
+    if is_published(df.sparkSession, root, name):
+        raise TableExists(f"table {name!r} already exists")
+    publish(_positioned(df, spec, columns), root, name)
+    return read_published(df.sparkSession, root, name)
+
+
+def insert_select(df: DataFrame, root: str, name: str, spec: Sequence[ColumnSpec],
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """Append ``df`` into table ``name``: its columns by position into ``columns``
+    (all table columns when omitted); the other columns take their defaults."""
+    publish(_positioned(df, spec, columns), root, name, mode="append")
+    return read_published(df.sparkSession, root, name)

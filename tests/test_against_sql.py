@@ -17,6 +17,7 @@ PAIRS = (
         "ingest_demographics", "clean_demographics", "dedup_demographics",
         "dedup_demographics_as_written", "merge_by_state", "merge_by_state_ignore_case"]]
     + [(reports, reports_sql, n.lower()) for n in dir(reports_sql) if n.isupper() and not n.startswith("_")]
+    + [(loads, reference_sql, n) for n in ["ingest_complaints", "ingest_demographics", "clean_complaints", "clean_demographics"]]
     + [(loads, loads_sql, n.lower()) for n in dir(loads_sql) if n.isupper() and not n.startswith("_")]
 )
 PAIRS = [p for p in PAIRS if hasattr(p[0], p[2])]
