@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicload.llm import bpe, mixing, near_vectors, quality, shingles, storage, token_files, topk, url_filter, warc
+from civicload.llm import bpe, mixing, near_vectors, quality, shingles, token_files, topk, url_filter, warc
+from civicload.sources.publish import new_folder
 
 #: Cuts a text into the pieces that the byte-level vocabularies encode one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,7 +43,7 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents written to ORC as token ids, each with an end id, and where each lies in the token stream."""
-    path = storage.new_folder(spark, "tokens")
+    path = new_folder(spark, "tokens")
     token_files.write_token_files(_table(spark, data_dir, "documents"), path, tokenizer_path("word_bpe_49k.json"), end_id=2)
     return token_files.token_spans(token_files.read_token_files(spark, path))
 

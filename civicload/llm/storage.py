@@ -1,30 +1,7 @@
-"""Intermediate tables in the cluster's shared folder.
-
-Every table goes to a fresh folder below the session's ``spark.checkpoint.dir``
-(see ``civicload.sources.publish``), so results survive the loss of any
-executor and a long lineage ends where a table was written.
-"""
+"""Access to files in the cluster's shared storage."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-from civicload.sources.publish import work_root
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """Path of a folder that does not exist yet, in storage all executors share."""
-    return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet and read back: computed once, however often it is used."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def filesystem(path: str):
     """The Arrow file system of a path or URI, and the path within it."""

@@ -25,7 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicload.llm.storage import filesystem, new_folder, written
+from civicload.llm.storage import filesystem
+from civicload.sources.publish import new_folder, written
 
 CAPTURE = "key string, page_id long, file string, offset long, length long"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"

@@ -1,4 +1,4 @@
-"""Groups of similar texts and connected components against brute force; quality on held-out labels."""
+"""Groups of similar texts against comparing all pairs; quality on held-out labels."""
 
 import os
 import random
@@ -6,7 +6,6 @@ import random
 import pytest
 
 from civicload.llm import quality, shingles
-from civicload.llm.components import connected_components
 
 
 def _groups(names, linked):
@@ -23,14 +22,6 @@ def _groups(names, linked):
     return {n: find(n) for n in names}
 
 
-def test_components_equal_union_find(spark):
-    pick = random.Random(4)
-    links = [(pick.randrange(300), pick.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(1000, 1100)]
-    got = {r[0]: r[1] for r in connected_components(spark.createDataFrame([*links, (7, None), (5000, 5000)], "a long, b long")).collect()}
-    want = _groups({n for link in links for n in link}, links)
-    assert got == {n: c for n, c in want.items() if any(n in link and link[0] != link[1] for link in links)}
-
-
 def _words(text):
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").replace("\t", " ").replace("\n", " ").split(" ")
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from civicload.llm import bpe, token_files
 from civicload.llm.queries import SPLIT_PATTERN, tokenizer_path
-from civicload.llm.storage import new_folder
+from civicload.sources.publish import new_folder
 
 TEXTS = [
     None, "", " ", "  \n\n x", "Hello, World! it's 2024... don't 'tis", "naïve café ÀÉ ß İ! İstanbul ΑΣ", "日本語。テキスト!!",

@@ -5,7 +5,7 @@ import hashlib
 
 from civicload.llm import url_filter, warc
 from civicload.llm.queries import URL_RULES
-from civicload.llm.storage import new_folder
+from civicload.sources.publish import new_folder
 
 PAGES = [
     (1, "http://Www.Example.org/a", "<p>one</p>"), (2, "http://example.org/b?x=1", "<p>one</p>"), (3, "http://www.example.org/a", "zwei ü\r\n\r\n"),
