@@ -199,7 +199,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame(found).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     places = captures.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, RECORD)
+    # Places are small but their records are not, so a fixed number of tasks reads them.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, RECORD)
 
 
 def archive_round_trip(pages: DataFrame, revisit_bytes: int = 0) -> DataFrame:
