@@ -9,7 +9,7 @@ from civicload.functions import ci_key
 from civicload.plans import complaints as cp
 from civicload.plans import demographics as dp
 from civicload.plans.merge import merge_by_state as _merge
-from civicload.sources.files import scan_json_array, scan_zipped_csv
+from civicload.sources.files import archive_members, non_array_json_files, scan_json_array, scan_zipped_csv
 from civicload.sources.tables import Tables
 
 
@@ -72,12 +72,25 @@ def merge_by_state_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Loads straight from landed files.
 
+def refused_complaint_archives(spark: SparkSession, paths, recursive: bool = False) -> DataFrame:
+    """The archives that ``ingest_complaint_archives`` leaves out: path and member_count, which is not 1."""
+    members = archive_members(spark, paths, recursive)
+    return members.select("path", F.size("member_names").alias("member_count")).filter("member_count <> 1")
+
+
+def refused_demographic_files(spark: SparkSession, paths, landing_root: str | None = None,
+                              recursive: bool = False) -> DataFrame:
+    """The files that ``ingest_demographic_files`` leaves out: source_file and the first character of its root."""
+    return non_array_json_files(spark, paths, recursive, relative_to=landing_root)
+
+
 def ingest_complaint_archives(spark: SparkSession, paths, landing_root: str | None = None,
                               recursive: bool = False) -> DataFrame:
     """Typed complaint rows read from ZIP archives of one CSV each.
 
     Archives with zero or several members contribute no rows (they are the
-    bad archives a load refuses); every other archive is read in full. With
+    bad archives a load refuses, see ``refused_complaint_archives``); every other
+    archive is read in full. With
     ``landing_root`` the ``source_file`` is the path below it; ``recursive``
     also reads the archives in folders below ``paths``.
     """
@@ -89,7 +102,8 @@ def ingest_complaint_archives(spark: SparkSession, paths, landing_root: str | No
 def ingest_demographic_files(spark: SparkSession, paths, landing_root: str | None = None,
                              recursive: bool = False) -> DataFrame:
     """The 47-column flat demographics table read from JSON-array files, led by
-    ``source_file`` and ``record_no``; files whose root is not an array are refused.
+    ``source_file`` and ``record_no``; files whose root is not an array are refused
+    (see ``refused_demographic_files``).
     With ``landing_root`` the ``source_file`` is the path below it."""
     records = scan_json_array(spark, paths, dp.PROFILE_SCHEMA, strict=False,
                               recursive=recursive, relative_to=landing_root)

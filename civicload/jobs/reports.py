@@ -106,6 +106,25 @@ def complaint_spikes_by_company(spark, data_dir):
     return rp.complaint_spikes_by_company(_current(spark, data_dir))
 
 
+def daily_open_complaints_by_company(spark, data_dir):
+    """Complaints opened, closed and still open per company and day, current ones before stored ones."""
+    t = Tables(spark, data_dir)
+    columns = [F.col("id").cast("bigint").alias("id"), "company", "date_received"]
+    current = core.current_complaints(spark, data_dir).select(*columns)
+    older = t.stored_complaints.select(*columns).join(current.select("id"), "id", "left_anti")
+    return rp.daily_open_complaints_by_company(current.union(older), t.company_responses)
+
+
+def complaint_rate_by_place_age(spark, data_dir):
+    """Complaint rate per product by the median age of the place."""
+    return rp.complaint_rate_by_place_age(_current(spark, data_dir, "zip_code"), core.ingest_demographics(spark, data_dir))
+
+
+def complaint_density_by_place(spark, data_dir, radius_km: float = 50.0):
+    """Complaints and residents near each zip code."""
+    return rp.complaint_density_by_place(_current(spark, data_dir, "zip_code"), core.dedup_demographics(spark, data_dir), radius_km)
+
+
 # Reports on the merge and its inputs.
 
 def merge_fanout_by_state(spark, data_dir):
@@ -315,6 +334,12 @@ def sample_complaints_by_state(spark, data_dir, fraction: float = 0.01, seed: in
     return sample_by_state(_current(spark, data_dir), fraction, seed).select(*COMPLAINT_COLUMNS)
 
 
+def forecast_monthly_complaints(spark, data_dir, first_month=None):
+    """Each product's complaints in the three months from ``first_month`` on, estimated from those before."""
+    from civicload.plans.estimates import forecast_monthly_complaints as f
+    return f(monthly_complaints_by_product(spark, data_dir), first_month)
+
+
 # Entity resolution and learned estimates.
 
 def _held_out(key: str):

@@ -323,3 +323,35 @@ p AS (SELECT path, count(*) AS landings, bool_or(file_id IN (SELECT file_id FROM
 SELECT path, landings, coalesce(n, 0) AS rows, coalesce(lines, 0) AS lines, coalesce(missing, 0) AS missing_lines,
        coalesce(bad, 0) AS rejected_rows, loaded, loaded AND coalesce(n, 0) > 0 AND missing = 0 AS complete
 FROM p LEFT JOIN r ON source_file = path"""
+
+DAILY_OPEN_COMPLAINTS_BY_COMPANY = f"""WITH {_CURRENT},
+k AS (SELECT id, t_company AS company, t_date AS opened FROM cur
+      UNION ALL SELECT id, company, date_received FROM stored_complaints WHERE id NOT IN (SELECT id FROM cur)),
+a AS (SELECT complaint_id, min(CAST(event_time AS DATE)) FILTER (response NOT IN ('Acknowledged', 'In progress')) AS closed
+      FROM company_responses GROUP BY 1),
+e AS (SELECT company, opened, CASE WHEN closed IS NOT NULL THEN greatest(opened, closed) END AS closed FROM k JOIN a ON id = complaint_id
+      WHERE company <> 'nan' AND opened IS NOT NULL),
+c AS (SELECT company, opened AS day, 1 AS o, 0 AS c FROM e
+      UNION ALL SELECT company, closed, 0, 1 FROM e WHERE closed IS NOT NULL),
+d AS (SELECT company, day, sum(o) AS opened, sum(c) AS closed FROM c GROUP BY 1, 2)
+SELECT company, day, opened, closed, sum(opened - closed) OVER (PARTITION BY company ORDER BY day) AS open_at_end FROM d"""
+
+COMPLAINT_RATE_BY_PLACE_AGE = f"""WITH {_CURRENT}, {_FLAT},
+p AS (SELECT zipcode, population_2019 AS n, CAST(floor(median_age_total_2019 / 10) * 10 AS INTEGER) AS age_group FROM (
+  SELECT *, row_number() OVER (PARTITION BY zipcode ORDER BY population_2019 DESC, median_age_total_2019) AS rn FROM flat
+  WHERE regexp_full_match(zipcode, '[0-9]{{5}}') AND population_2019 IS NOT NULL AND median_age_total_2019 IS NOT NULL) WHERE rn = 1),
+g AS (SELECT age_group, sum(n) AS n FROM p GROUP BY 1)
+SELECT p.age_group, t_product AS product, count(*) AS complaints, g.n AS population_2019,
+       CASE WHEN g.n <> 0 THEN count(*) * 100000.0 / g.n END AS per_100k
+FROM cur JOIN p ON zip_code = zipcode JOIN g ON g.age_group = p.age_group WHERE t_product IS NOT NULL GROUP BY 1, 2, g.n"""
+
+COMPLAINT_DENSITY_BY_PLACE = f"""WITH {_CURRENT}, {_PLACES},
+o AS (SELECT CAST(zip_code AS INTEGER) AS z, count(*) AS n FROM cur WHERE regexp_full_match(zip_code, '[0-9]{{5}}') GROUP BY 1),
+p AS (SELECT zipcode, lat, lng, population_2019 AS people, coalesce(n, 0) AS n FROM (
+  SELECT *, row_number() OVER (PARTITION BY zipcode ORDER BY "RowID") AS k FROM dedup_d WHERE zipcode IS NOT NULL)
+  LEFT JOIN o ON z = zipcode WHERE k = 1 AND lat <> 0 AND lng <> 0)
+SELECT a.zipcode, sum(b.n) AS complaints, sum(b.people) AS population_2019,
+       CASE WHEN sum(b.people) <> 0 THEN sum(b.n) * 100000.0 / sum(b.people) END AS per_100k
+FROM p a JOIN p b ON 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(a.lat - b.lat) / 2), 2)
+  + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lng - b.lng) / 2), 2)))) <= 50
+GROUP BY 1"""

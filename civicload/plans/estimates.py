@@ -83,3 +83,23 @@ def sample_by_state(current: DataFrame, fraction: float = 0.01, seed: int = 42)
     """
     rows = current.filter(F.col("state").isNotNull())
     return rows.filter(bernoulli_key(F.col("id"), seed) < F.lit(fraction))
+
+
+def forecast_monthly_complaints(monthly: DataFrame, first_month=None, months: int = 3, memory: int = 12,
+                                keep: float = 0.8) -> DataFrame:
+    """``product, month, complaints_est`` for ``months`` months from ``first_month`` on.
+
+    Exponential smoothing: a weighted mean of the last ``memory`` months before
+    ``first_month``, each month weighing ``keep`` times the one after it; months
+    without complaints count as 0. ``first_month`` is by default two months before
+    the latest month of ``monthly`` (month, product, complaints), so that the
+    forecast can be scored.
+    """
+    start = F.lit(first_month).cast("date") if first_month is not None else F.add_months(monthly.select(F.max("month")).scalar(), -2)
+    history = monthly.withColumn("start", start).filter(F.col("month") < F.col("start"))
+    ago = F.months_between("start", "month").cast("int")
+    weight = F.when(ago <= memory, F.pow(F.lit(keep), ago - 1)).otherwise(0.0)
+    total = sum(keep ** i for i in range(memory))
+    smoothed = history.groupBy("product", "start").agg((F.sum(weight * F.col("complaints")) / total).alias("complaints_est"))
+    return smoothed.select("product", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(months - 1)), lambda i: F.add_months("start", i))).alias("month"), "complaints_est")

@@ -425,3 +425,70 @@ def complaint_spikes_by_company(current: DataFrame, min_count: int = 10, factor:
     return with_base.filter(
         (F.col("count") >= min_count) & (F.col("count") >= F.lit(factor) * F.col("baseline"))
     ).select("company", "day", "count", "baseline")
+
+
+def daily_open_complaints_by_company(complaints: DataFrame, responses: DataFrame) -> DataFrame:
+    """``company, day, opened, closed, open_at_end``: each company's backlog on days on which it changed.
+
+    ``complaints`` has id, company and date_received. Only complaints with a
+    response count. One closes on the day of its first final answer, never before it
+    opened. Running sums go over daily counts, not over complaints.
+    """
+    final = ~F.col("response").isin("Acknowledged", "In progress")
+    answered = responses.groupBy("complaint_id").agg(F.min(F.when(final, F.to_date("event_time"))).alias("answered_on"))
+    known = complaints.filter(F.col("company").isNotNull() & (F.col("company") != "nan") & F.col("date_received").isNotNull())
+    both = known.join(answered, known["id"] == answered["complaint_id"])
+    none, one = F.lit(0), F.lit(1)
+    changes = both.select("company", F.explode(F.array(
+        F.struct(F.col("date_received").alias("day"), one.alias("opened"), none.alias("closed")),
+        F.struct(F.when(F.col("answered_on").isNotNull(), F.greatest("answered_on", "date_received")).alias("day"),
+                 none.alias("opened"), one.alias("closed")))).alias("c")).filter("c.day IS NOT NULL")
+    daily = changes.groupBy("company", F.col("c.day").alias("day")).agg(
+        F.sum("c.opened").alias("opened"), F.sum("c.closed").alias("closed"))
+    so_far = Window.partitionBy("company").orderBy("day")
+    return daily.withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
+def complaint_rate_by_place_age(current: DataFrame, flat: DataFrame) -> DataFrame:
+    """Complaints per product and 100,000 residents by the median age of the place, in steps of ten years."""
+    age, people = F.col("median_age_total_2019"), F.col("population_2019")
+    places = flat.filter(F.col("zipcode").rlike(r"^[0-9]{5}\z") & age.isNotNull() & people.isNotNull()).groupBy("zipcode").agg(
+        F.min_by(F.struct(people.alias("people"), age.alias("age")), F.struct(-people, age)).alias("p")).select(
+        "zipcode", "p.people", (F.floor(F.col("p.age") / 10) * 10).cast("int").alias("age_group"))
+    residents = places.groupBy("age_group").agg(F.sum("people").alias("population_2019"))
+    named = current.filter(F.col("product").isNotNull())
+    counts = named.join(places, named["raw_zip_code"] == places["zipcode"]).groupBy("age_group", "product").agg(_ids())
+    return counts.join(residents, "age_group").select(
+        "age_group", "product", "complaints", "population_2019",
+        F.when(F.col("population_2019") != 0, F.col("complaints") * 100000.0 / F.col("population_2019")).alias("per_100k"))
+
+
+EARTH_KM = 6371.0
+
+
+def complaint_density_by_place(current: DataFrame, places: DataFrame, radius_km: float = 50.0) -> DataFrame:
+    """Complaints and residents within ``radius_km`` of each zip code, and their rate.
+
+    Places are points on a sphere, sorted into cubes as wide as the radius, so near
+    ones lie in the same cube or one next to it and only those are compared.
+    """
+    z = F.col("raw_zip_code")
+    own = current.filter(z.rlike(r"^[0-9]{5}\z")).groupBy(z.cast("int").alias("zip")).agg(_ids("own"))
+    spots = place_per_zip(places).filter((F.col("lat") != 0.0) & (F.col("lng") != 0.0))
+    lat, lng = F.radians("lat"), F.radians("lng")
+    points = spots.join(own, spots["zipcode"] == own["zip"], "left").select(
+        "zipcode", "population_2019", F.coalesce("own", F.lit(0)).alias("own"),
+        (F.cos(lat) * F.cos(lng) * EARTH_KM).alias("x"), (F.cos(lat) * F.sin(lng) * EARTH_KM).alias("y"), (F.sin(lat) * EARTH_KM).alias("z"))
+    cell = [F.floor(F.col(a) / radius_km) for a in "xyz"]
+    near = points.select("own", "population_2019", F.struct("x", "y", "z").alias("there"),
+                         *[c.alias(f"c{a}") for a, c in zip("xyz", cell)])
+    asked = points.select("zipcode", "x", "y", "z", *[c.alias(f"c{a}") for a, c in zip("xyz", cell)])
+    for a in "xyz":
+        steps = F.array(*[F.col(f"c{a}") + i for i in (-1, 0, 1)])
+        asked = asked.withColumn(f"c{a}", F.explode(steps))
+    chord = F.sqrt(sum((F.col(a) - F.col(f"there.{a}")) ** 2 for a in "xyz"))
+    apart = 2 * EARTH_KM * F.asin(F.least(chord / (2 * EARTH_KM), F.lit(1.0)))
+    found = asked.join(near, ["cx", "cy", "cz"]).filter(apart <= radius_km).groupBy("zipcode").agg(
+        F.sum("own").alias("complaints"), F.sum("population_2019").cast("bigint").alias("population_2019"))
+    return found.withColumn("per_100k", F.when(
+        F.col("population_2019") != 0, F.col("complaints") * 100000.0 / F.col("population_2019")))

@@ -92,3 +92,18 @@ def test_sample_is_repeatable_and_sized(spark, data):
     for s, n in sizes.items():
         k = got.get(s, 0)
         assert abs(k - 0.1 * n) <= 4 * math.sqrt(n * 0.1 * 0.9) + 1
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "sf0.1"])
+def test_forecast_is_no_worse_than_a_recent_mean(spark, tables_root, data):
+    d = os.path.join(tables_root, data)
+    actual = {(r.product, r.month): r.complaints for r in reports.monthly_complaints_by_product(spark, d).collect()}
+    got = reports.forecast_monthly_complaints(spark, d).collect()
+    months = sorted({m for _, m in actual})
+    first = months[-3]
+    assert {r.month for r in got} == set(months[-3:]) and len(got) == 3 * len({p for p, m in actual if m < first})
+    assert all(r.complaints_est >= 0 for r in got)
+    mean = {p: sum(actual.get((p, m), 0) for m in months[-9:-3]) / 6 for p, _ in actual}
+    own = sum(abs(r.complaints_est - actual.get((r.product, r.month), 0)) for r in got)
+    plain = sum(abs(mean[r.product] - actual.get((r.product, r.month), 0)) for r in got)
+    assert own <= 1.1 * plain + sum(actual.get((r.product, r.month), 0) for r in got) ** 0.5

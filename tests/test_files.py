@@ -10,6 +10,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from civicload.jobs import core
 from civicload.plans.complaints import RAW_FIELDS
 from civicload.sources.files import (
     archive_members,
@@ -218,3 +219,16 @@ def test_archive_names_below_a_root_with_spaces_and_plus(spark):
     _zip_csv(os.path.join(root, "a+b", "x y.zip"), [("c.csv", _csv_text(["Complaint ID"], [["5"]]))])
     got = scan_zipped_csv(spark, root, ["complaint_id"], recursive=True, relative_to=root).collect()
     assert [tuple(r) for r in got] == [("a+b/x y.zip", 1, "5")]
+
+
+def test_refused_files_are_named(spark, tmp_path):
+    for name, members in (("none", []), ("one", ["a.csv"]), ("two", ["a.csv", "b.csv"])):
+        with zipfile.ZipFile(tmp_path / f"{name}.zip", "w") as archive:
+            for m in members:
+                archive.writestr(m, "id\n1\n")
+    got = core.refused_complaint_archives(spark, str(tmp_path)).collect()
+    assert {(os.path.basename(r.path), r.member_count) for r in got} == {("none.zip", 0), ("two.zip", 2)}
+    for name, text in (("list", " \n[]"), ("object", "\n{}"), ("blank", " \n ")):
+        (tmp_path / f"{name}.json").write_text(text)
+    got = core.refused_demographic_files(spark, str(tmp_path), str(tmp_path)).collect()
+    assert {(r.source_file, r.first_char) for r in got} == {("object.json", "{"), ("blank.json", None)}
