@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicload.functions import ci_key
 from civicload.plans import complaints as cp
 from civicload.plans import demographics as dp
 from civicload.plans.merge import merge_by_state as _merge

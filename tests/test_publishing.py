@@ -6,9 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from civicload.jobs import core, loads, reports
+from civicload.jobs import loads, reports
 from civicload.operators import enforce_max_lengths
-from civicload.plans import complaints as cp
 from civicload.plans.loads import append_strict
 from civicload.sources.publish import is_published, publish, publish_together, read_published
 
