@@ -90,8 +90,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                       stripe_bytes: int = 64 << 20, rows_per_index: int = 10_000) -> None:
     """Encode ``docs`` (doc_id, text) and write them to ``path`` as ORC in ascending doc_id order.
 
-    Run lengths leave little for a compression codec, so none is used. Rows of the files: ``part`` (ascending with doc_id), ``doc_id`` and ``ids``,
-    which end with ``end_id``. NULL and empty texts have that id alone. Rows
+    Run lengths leave little for a compression codec, so none is used. Rows of the
+    files: ``part`` (ascending with doc_id), ``doc_id`` and ``ids``, which end with
+    ``end_id``. NULL and empty texts have that id alone. Rows
     without a doc_id come first; rows that share one stay beside each other. An
     empty table gives an ORC folder without rows.
     """

@@ -3,8 +3,6 @@
 import hashlib
 import random
 
-import pytest
-
 from civicload.llm import chat, mixing
 
 
