@@ -365,6 +365,12 @@ def classify_complaint_product(spark, data_dir):
     return classify_product(_current(spark, data_dir, "consumer_complaint_narrative"), _held_out("id"))
 
 
+def narrative_topics(spark, data_dir):
+    """The recurring topics of complaint narratives, and the one each narrative is mostly about."""
+    from civicload.plans.models import narrative_topics as f
+    return f(_current(spark, data_dir, "consumer_complaint_narrative"))
+
+
 def predict_timely_response(spark, data_dir):
     """Probability of a timely response for held-out complaints."""
     from civicload.plans.models import predict_timely

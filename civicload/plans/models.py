@@ -1,4 +1,4 @@
-"""Learned estimates with Spark ML: product from narrative, timely response, 2019 population.
+"""Learned estimates with Spark ML: product and topic from narrative, timely response, 2019 population.
 
 Training and scoring are distributed (hashed term features, chi-square selection and
 logistic regression fit by aggregations over partitions); nothing is
@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
-    HashingTF, IndexToString, NGram, OneHotEncoder, RegexTokenizer, SQLTransformer, StringIndexer,
+    CountVectorizer, HashingTF, IndexToString, NGram, OneHotEncoder, RegexTokenizer, SQLTransformer, StringIndexer,
     UnivariateFeatureSelector, VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicload.functions import is_blank_or_token
+from civicload.plans.reports import narrative_words
+from civicload.sources.publish import written
 
 HASH_FEATURES = 1 << 16
 SELECTED_TERMS = 300
@@ -54,6 +57,38 @@ def classify_product(current: DataFrame, held_out: F.Column) -> DataFrame:
     return to_name.transform(scored).select("id", "predicted_product")
 
 
+def narrative_topics(current: DataFrame, topics: int = 10, name_words: int = 5, vocabulary: int = 20_000,
+                     common: float = 0.3, rounds: int = 50) -> DataFrame:
+    """``id, topic, topic_words, share``: the main topic of each narrative.
+
+    Topics are learned from all narratives by latent Dirichlet allocation over
+    the words each one holds. Words in more than the share ``common`` of the
+    narratives say nothing about a topic and are left out; of the others the
+    ``vocabulary`` found in most narratives count, which bounds the model. A topic
+    is named by its ``name_words`` leading words, and ``share`` is how much of the
+    narrative belongs to it. Complaints without a narrative have no row; a
+    narrative of left-out words alone has NULLs.
+    """
+    text = F.col("raw_consumer_complaint_narrative")
+    rows = written(current.filter(F.trim(text) != "").select("id", narrative_words(text).alias("words")), "narratives")
+    if rows.isEmpty():
+        return rows.select("id", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("array<string>").alias("topic_words"),
+                           F.lit(None).cast("double").alias("share"))
+    # A limit of at least 2 lets the words of a single narrative count.
+    most = max(2.0, common * rows.count())
+    terms = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, maxDF=most).fit(rows)
+    model = LDA(k=topics, maxIter=rounds, seed=0).fit(terms.transform(rows))
+    # One row per topic: the names are bounded by the number of topics.
+    leading = [[terms.vocabulary[i] for i in r["termIndices"]]
+               for r in model.describeTopics(name_words).orderBy("topic").collect()]
+    names = F.array(*[F.array(*map(F.lit, words)) for words in leading])
+    shares = model.transform(terms.transform(rows)).select("id", vector_to_array("topicDistribution").alias("shares"))
+    share = F.array_max("shares")
+    topic = F.when(share > 0, F.array_position("shares", share).cast("int"))
+    return shares.select("id", topic.alias("topic"), F.get(names, topic - 1).alias("topic_words"),
+                         F.when(share > 0, share).alias("share"))
+
+
 def predict_timely(current: DataFrame, held_out: F.Column) -> DataFrame:
     """Probability of a timely answer from company, product, state and channel.
 

@@ -9,6 +9,7 @@ import pytest
 from civicload.jobs import reports
 from civicload.jobs.core import current_complaints, ingest_complaints
 from civicload.plans import complaints as cp
+from civicload.plans.models import narrative_topics
 from civicload.sources.tables import Tables
 
 
@@ -96,3 +97,16 @@ def test_company_clusters_match_union_find(spark, d):
             want[m] = (label, len(members))
     got = {r["company"]: (r["cluster"], r["cluster_size"]) for r in reports.cluster_company_names(spark, d).collect()}
     assert got == want
+
+
+def test_topics_separate_narratives_about_different_things(spark):
+    # Narratives made up for the test from two sets of words, with words that both use.
+    words = {"loan": "mortgage payment escrow interest lender", "card": "card charge merchant refund statement"}
+    rows = [(i, None) for i in (100, 101)] + [
+        (i, "please help the company " + " ".join(w for j, w in enumerate(words[kind].split()) if j != i % 5))
+        for i, kind in enumerate(["loan", "card"] * 30)]
+    got = narrative_topics(spark.createDataFrame(rows, "id int, raw_consumer_complaint_narrative string"), topics=2, common=0.5).collect()
+    assert len(got) == 60
+    topics = [{r["topic"] for r in got if r["id"] % 2 == k} for k in (0, 1)]
+    assert all(len(t) == 1 for t in topics) and topics[0] != topics[1]
+    assert all(set(r["topic_words"]) == set(words[["loan", "card"][r["id"] % 2]].split()) for r in got)
