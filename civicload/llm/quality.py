@@ -157,13 +157,18 @@ def quality_score(model: AdditiveModel, text: Column) -> Column:
     return score(text)
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is in the quarter, by checksum of its id, whose labels only measure the model."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
 def scored_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """doc_id, held_out, score and predicted for every row of ``docs``.
 
-    A quarter of the ids, by checksum, is held out: their labels are not learned
-    from. ``predicted`` is 1 from ``threshold`` on. Nothing but the text counts.
+    Labels of held-out documents are not learned from. ``predicted`` is 1 from
+    ``threshold`` on. Nothing but the text counts.
     """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    held_out = is_held_out(F.col("doc_id"))
     model = learn_quality(docs, labels.where(~held_out))
     return (
         docs.select("doc_id", held_out.alias("held_out"), quality_score(model, F.col("text")).alias("score"))
@@ -172,5 +177,9 @@ def scored_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
-    return docs.where(quality_score(learn_quality(docs, labels), F.col("text")) >= threshold)
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns.
+
+    Labels of held-out documents are not learned from here either, so they can measure the filter.
+    """
+    model = learn_quality(docs, labels.where(~is_held_out(F.col("doc_id"))))
+    return docs.where(quality_score(model, F.col("text")) >= threshold)

@@ -71,8 +71,8 @@ class RuleTable:
 
 
 def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str, str, str]],
-               url: str = "url", default: str = "allow") -> DataFrame:
-    """``pages`` without other columns than its first, with host, path, rule and verdict of each URL.
+               url: str = "url", key: str = "page_id", default: str = "allow") -> DataFrame:
+    """The column ``key`` of ``pages``, with host, path, rule and verdict of each row's URL.
 
     ``rules`` are (verdict, host, path) with verdict ``allow`` or ``block``; a
     path is empty or starts with ``/``. A rule fits its host and all subdomains
@@ -107,7 +107,6 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str,
             rows["verdict"] = [default if i < 0 else "block" if table.blocks[i] else "allow" for i in best]
             yield rows
 
-    key = pages.columns[0]
     parts = pages.select(key, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     kind = dict(parts.dtypes)[key]
     return parts.mapInPandas(judge, f"`{key}` {kind}, host string, path string, rule string, verdict string")
