@@ -45,6 +45,11 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _number(text: str | None) -> int | None:
+    """A page id sent to pandas as text: as a number, pandas rounds it where others are missing."""
+    return None if pd.isna(text) else int(text)
+
+
 def _record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
@@ -117,17 +122,18 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0, date:
                     out = files.open_output_stream(f"{root}/{name}", compression=None)
                 found = []
                 for page, url, data, last in zip(rows["page_id"], rows["url"], rows["payload"], rows["last"]):
-                    page, last = (None if pd.isna(x) else int(x) for x in (page, last))
+                    page, last = _number(page), _number(last)
                     member = gzip.compress(_record(page, url, data, payload_digest(data), last, date), 6, mtime=0)
                     out.write(member)
                     found.append((url_key(url or ""), page, name, offset, len(member)))
                     offset += len(member)
-                yield pd.DataFrame(found, columns=["key", "page_id", "file", "offset", "length"]).astype({"page_id": "Int64"})
+                yield pd.DataFrame(found, columns=["key", "page_id", "file", "offset", "length"], dtype=object)
         finally:
             if out is not None:
                 out.close()
 
-    rows = joined.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), "last")
+    rows = joined.select(F.col("page_id").cast("long").cast("string"), "url", payload.alias("payload"),
+                         F.col("last").cast("long").cast("string"))
     return written(rows.mapInPandas(write, CAPTURE), "captures")
 
 
@@ -147,7 +153,7 @@ def write_index(captures: DataFrame, block_captures: int = 3000, directory_block
             return pd.DataFrame({"block": [number], "first_key": [lines[0][0]], "last_key": [lines[-1][0]], "lines": [packed]})
 
         for rows in batches:
-            waiting += rows.astype(object).where(rows.notna(), None).values.tolist()
+            waiting += [[key, _number(page), *place] for key, page, *place in rows.itertuples(index=False, name=None)]
             while len(waiting) >= size:
                 yield block(waiting[:size])
                 waiting, number = waiting[size:], number + 1
@@ -155,7 +161,8 @@ def write_index(captures: DataFrame, block_captures: int = 3000, directory_block
             yield block(waiting)
 
     order = ["key", "page_id", "file", "offset"]
-    return written(captures.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+    ordered = captures.repartitionByRange(*order).sortWithinPartitions(*order)
+    return written(ordered.withColumn("page_id", F.col("page_id").cast("string")).mapInPandas(
         pack, "block long, first_key string, last_key string, lines binary"), "capture_index")
 
 
@@ -174,8 +181,7 @@ def look_up(index: DataFrame, urls: DataFrame) -> DataFrame:
         lines = [json.loads(x) for packed in block["lines"] for x in zlib.decompress(packed).decode().split("\n")]
         keys = [line[0] for line in lines]
         found = [line for k in asked["key"] for line in lines[bisect_left(keys, k):bisect_right(keys, k)]]
-        return pd.DataFrame(found, columns=["key", "page_id", "file", "offset", "length"]).astype(
-            {"page_id": "Int64", "offset": "int64", "length": "int64"})
+        return pd.DataFrame(found, columns=["key", "page_id", "file", "offset", "length"], dtype=object)
 
     wanted = urls.select(F.col(urls.columns[0]).alias("url")).distinct().mapInPandas(search, "block long, key string").distinct()
     return wanted.groupBy("block").cogroup(index.groupBy("block")).applyInPandas(read, CAPTURE)
@@ -193,10 +199,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                     name, source = file, files.open_input_file(f"{root}/{file}")
                 found.append(_parse(gzip.decompress(source.read_at(length, offset))))
                 if len(found) == 256:
-                    yield pd.DataFrame(found).astype({"page_id": "Int64", "refers_to": "Int64"})
+                    yield pd.DataFrame(found, dtype=object)
                     found = []
             if found:
-                yield pd.DataFrame(found).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(found, dtype=object)
 
     places = captures.select("file", "offset", "length")
     # Places are small but their records are not, so a fixed number of tasks reads them.

@@ -66,3 +66,11 @@ def test_equal_digests_do_not_mix_rules_up(tmp_path, monkeypatch):
     url_filter.RuleTable.write([("block", "a.org", "/"), ("allow", "b.org", "/")], file_of)
     table = url_filter.RuleTable(file_of)
     assert [i if i < 0 else table.text(i) for i in table.find([b"b.org/", b"c.org/", b"a.org/"])] == [b"b.org/", -1, b"a.org/"]
+
+
+def test_archives_keep_large_page_numbers_exact(spark):
+    big = 2 ** 60
+    rows = [(big + 1, "http://a.org/", "same"), (big + 3, "http://b.org/", "same"), (big + 5, "http://c.org/", "own"), (None, "http://d.org/", "none")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = {r.url: (r.page_id, r.refers_to) for r in warc.archive_round_trip(pages).collect()}
+    assert got == {"http://a.org/": (big + 1, big + 3), "http://b.org/": (big + 3, None), "http://c.org/": (big + 5, None), "http://d.org/": (None, None)}
