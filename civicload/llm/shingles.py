@@ -306,6 +306,15 @@ def similar_texts(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFra
 
 
 def one_of_each(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """``docs`` without those whose group of similar texts has a smaller doc_id; rows without links all stay."""
-    dropped = similar_texts(docs, percent, words).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of similar texts, that with the smallest doc_id; rows without links all stay.
+
+    Rows are told apart by a number of their own, so those that share a doc_id, or
+    have none, are texts like others.
+    """
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = similar_texts(rows.select(F.col("__row").alias("doc_id"), "text"), percent, words).where("doc_id <> component_id")
+    linked = written(groups.select("component_id", F.explode(F.array("doc_id", "component_id")).alias("__row")).distinct(), "linked")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
+    kept = rows.select("__row", "doc_id").join(linked, "__row").groupBy("component_id").agg(first["__row"].alias("__row"))
+    dropped = linked.join(kept, "__row", "left_anti").select("__row")
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)

@@ -60,10 +60,17 @@ def test_one_of_each_keeps_all_columns_and_lone_rows(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, key string")
     kept = shingles.one_of_each(df)
     assert kept.columns == df.columns
-    assert sorted((tuple(r) for r in kept.collect()), key=str) == sorted([r for r in rows if r[0] != 4], key=str)
+    assert sorted((tuple(r) for r in kept.collect()), key=str) == sorted([rows[1], rows[3], rows[5]], key=str)
     assert shingles.one_of_each(df.limit(0)).collect() == []
 
 
+def test_one_of_each_finds_every_text_of_a_repeated_id(spark):
+    one, two, three = (" ".join(f"{t}{i}" for i in range(30)) for t in "abc")
+    rows = [(5, one), (5, two), (6, one), (7, two), (None, three), (None, three)]
+    kept = shingles.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((tuple(r) for r in kept), key=str) == sorted([(5, one), (5, two), (None, three)], key=str)
+
+
 def test_quality_on_held_out_labels(spark, tables_root):
     folder = os.path.join(tables_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
