@@ -66,8 +66,8 @@ def narrative_topics(current: DataFrame, topics: int = 10, name_words: int = 5,
     narratives say nothing about a topic and are left out; of the others the
     ``vocabulary`` found in most narratives count, which bounds the model. A topic
     is named by its ``name_words`` leading words, and ``share`` is how much of the
-    narrative belongs to it. Complaints without a narrative have no row; a
-    narrative of left-out words alone has NULLs.
+    narrative belongs to it. Complaints without a narrative have no row. A narrative
+    of left-out words alone gets the topic that most others have, with a share of 0.
     """
     text = F.col("raw_consumer_complaint_narrative")
     rows = written(current.filter(F.trim(text) != "").select("id", narrative_words(text).alias("words")), "narratives")
@@ -84,9 +84,11 @@ def narrative_topics(current: DataFrame, topics: int = 10, name_words: int = 5,
     names = F.array(*[F.array(*map(F.lit, words)) for words in leading])
     shares = model.transform(terms.transform(rows)).select("id", vector_to_array("topicDistribution").alias("shares"))
     share = F.array_max("shares")
-    topic = F.when(share > 0, F.array_position("shares", share).cast("int"))
-    return shares.select("id", topic.alias("topic"), F.get(names, topic - 1).alias("topic_words"),
-                         F.when(share > 0, share).alias("share"))
+    found = F.when(share > 0, F.array_position("shares", share).cast("int"))
+    scored = written(shares.select("id", found.alias("topic"), share.alias("share")), "topics")
+    usual = scored.where("topic is not null").groupBy("topic").count().orderBy(F.desc("count"), "topic").first()["topic"]
+    topic = F.coalesce("topic", F.lit(usual))
+    return scored.select("id", topic.alias("topic"), F.get(names, topic - 1).alias("topic_words"), "share")
 
 
 def predict_timely(current: DataFrame, held_out: F.Column) -> DataFrame:

@@ -110,3 +110,13 @@ def test_topics_separate_narratives_about_different_things(spark):
     topics = [{r["topic"] for r in got if r["id"] % 2 == k} for k in (0, 1)]
     assert all(len(t) == 1 for t in topics) and topics[0] != topics[1]
     assert all(set(r["topic_words"]) == set(words[["loan", "card"][r["id"] % 2]].split()) for r in got)
+
+
+def test_narratives_of_common_words_alone_have_a_topic(spark):
+    # Narratives made up for the test; the last one holds only words that all of them share.
+    texts = [f"please help {w}" for w in ["loan escrow", "loan lender", "loan escrow lender", "card refund"] * 5] + ["please help"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, raw_consumer_complaint_narrative string")
+    got = {r["id"]: r for r in narrative_topics(rows, topics=2, common=0.8).collect()}
+    topics = [got[i]["topic"] for i in range(20)]
+    assert len(got) == 21 and got[20]["share"] == 0
+    assert got[20]["topic"] == max(sorted(set(topics)), key=topics.count) and got[20]["topic_words"]
