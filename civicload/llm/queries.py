@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicload.llm import bpe, decontamination, mixing, near_vectors, quality, shingles, token_files, topk, url_filter, warc
+from civicload.llm import bpe, decontamination, mixing, near_vectors, quality, shingles, token_files, topk, url_filter, warc, whitening
 from civicload.sources.publish import new_folder
 
 #: Cuts a text into the pieces that the byte-level vocabularies encode one by one.
@@ -90,3 +90,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in windows of ten words that a benchmark item also has, and of which items."""
     return decontamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=10)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings, in 256ths, along their four main components at unit variance."""
+    return whitening.whiten_vectors(topk.whole_numbers(_table(spark, data_dir, "embeddings"), 256), components=4)
