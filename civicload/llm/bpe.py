@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Pieces of text whose ids a worker remembers, and the longest piece worth it.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 200_000
 REMEMBERED_LENGTH = 64
 
 

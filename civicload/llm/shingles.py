@@ -31,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicload.llm.words import run_hashes, word_hashes
 from civicload.operators.components import connected_components
 from civicload.sources.publish import written
 
@@ -38,22 +39,6 @@ from civicload.sources.publish import written
 COUNTED, CHUNK, BLOCK = 1_000_000, 500_000, 4096
 # Shingles in this many texts are equally frequent for ordering.
 FREQUENT = 32
-# Distinct words whose hashes a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 300_000
-_MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
-
-
-class _WordHashes(dict):
-    """Hashes of words, worked out when first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        self[word] = h = xxhash.xxh64_intdigest(word)
-        return h
-
-
-_HASHES = _WordHashes()
 
 
 def shingle_set(text: str | None, words: int = 4) -> np.ndarray:
@@ -62,18 +47,9 @@ def shingle_set(text: str | None, words: int = 4) -> np.ndarray:
     Words are runs of anything but ASCII white space, with A-Z in lower case. A
     shorter text is one shingle; one without words has none.
     """
-    found = (text or "").encode().lower().split()
-    h = np.fromiter(map(_HASHES.__getitem__, found), "uint64", len(found))
-    n = min(words, len(h))
-    if n == 0:
-        return h
-    mixed = np.full(len(h) - n + 1, n, "uint64")
-    for i in range(n):
-        mixed = mixed * _MIX[0] + h[i:len(h) - n + 1 + i]
-        mixed ^= mixed >> np.uint64(32)
-    mixed *= _MIX[1]
-    mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    hashes = word_hashes((text or "").encode().lower().split())
+    n = min(words, len(hashes))
+    return np.unique(run_hashes(hashes, n)) if n else hashes
 
 
 def _pack(ascending: np.ndarray) -> bytes:
