@@ -14,7 +14,7 @@ from itertools import combinations
 from operator import eq
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,9 +137,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> A
     chosen = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality").orderBy(
         F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
 
-    @F.pandas_udf("array<double>")
-    def measured(text: pd.Series) -> pd.Series:
-        return text.map(measures, na_action=None)
+    @F.arrow_udf("array<double>")
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.array([measures(text.as_py()) for text in texts], pa.list_(pa.float64()))
 
     # The chosen labels are bounded by ``sample``.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", measured("text").alias("x"))
@@ -150,9 +150,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> A
 
 def quality_score(model: AdditiveModel, text: Column) -> Column:
     """Score of a whole text from 0 to 1, higher for better ones; NULL and empty texts have one too."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([measures(t) for t in texts], float).reshape(-1, len(MEASURES))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(np.array([measures(text.as_py()) for text in texts], float).reshape(-1, len(MEASURES))))
 
     return score(text)
 

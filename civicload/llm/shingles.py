@@ -22,10 +22,12 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator
+from heapq import merge
 from math import log2
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -35,8 +37,8 @@ from civicload.llm.words import run_hashes, word_hashes
 from civicload.operators.components import connected_components
 from civicload.sources.publish import written
 
-# Shingles counted in one task, gathered into one chunk, and texts searched in one task.
-COUNTED, CHUNK, BLOCK = 1_000_000, 500_000, 4096
+# Shingles counted in one task, gathered into one chunk, and searched in one task.
+COUNTED, CHUNK, BLOCK = 1_000_000, 500_000, 1_000_000
 # Shingles in this many texts are equally frequent for ordering.
 FREQUENT = 32
 
@@ -67,7 +69,7 @@ def _runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(ascending)))
 
 
-def _chunk_rows(chunk: int, ids: list, sets: list[np.ndarray], parts: int) -> pd.DataFrame:
+def _chunk_rows(chunk: int, ids: list, sets: list[np.ndarray], parts: int) -> pa.RecordBatch:
     """Shingles of a chunk of texts, by range of hash, and one row with all else about the texts.
 
     A shingle frequent within the chunk is sent as a count; which texts hold it
@@ -90,7 +92,8 @@ def _chunk_rows(chunk: int, ids: list, sets: list[np.ndarray], parts: int) -> pd
         a, b, c, d = cut[p], cut[p + 1], cut_common[p], cut_common[p + 1]
         if b > a or d > c:
             rows.append((p, chunk, pickle.dumps(("shingles", _pack(shingles[a:b]), texts[a:b].tobytes(), common[c:d], counts[c:d]))))
-    return pd.DataFrame(rows, columns=["part", "chunk", "data"])
+    part, chunks, data = zip(*rows)
+    return pa.record_batch({"part": pa.array(part, "int32"), "chunk": pa.array(chunks, "int64"), "data": pa.array(data, "binary")})
 
 
 def _count(rows: pd.DataFrame) -> pd.DataFrame:
@@ -186,9 +189,11 @@ def find_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[
             return np.zeros(0, int)
         skipped = min(needed - 1, int(needed / (0.02 * log2(lengths.max() + 1) + 1)))
         short, long = own[:len(own) - skipped], own[len(own) - skipped:]
-        met = np.bincount(np.concatenate([lists[s] for s in short]), minlength=len(sets))
-        near = np.flatnonzero((met >= needed - skipped) & left & (100 * sizes >= percent * sizes[x]) & (percent * sizes <= 100 * sizes[x]))
-        shared = met[near]
+        met = np.fromiter(merge(*(lists[s].tolist() for s in short)), "int64")
+        starts, shared = _runs(met)
+        near = met[starts]
+        fits = (shared >= needed - skipped) & left[near] & (100 * sizes[near] >= percent * sizes[x]) & (percent * sizes[near] <= 100 * sizes[x])
+        near, shared = near[fits], shared[fits]
         if len(near) <= len(long):
             long = np.sort(long)
             for i, y in enumerate(near):
@@ -226,12 +231,12 @@ def similar_texts(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFra
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // 6 // COUNTED + 1  # a word and its space take about six bytes
 
-    def gather(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, ids, sets, held = TaskContext.get().partitionId() << 32, [], [], 0
-        for rows in batches:
-            for name, text in zip(rows["doc_id"], rows["text"]):
-                ids.append(None if pd.isna(name) else int(name))
-                sets.append(shingle_set(text, words))
+        for batch in batches:
+            for name, text in zip(batch.column("doc_id"), batch.column("text")):
+                ids.append(name.as_py())
+                sets.append(shingle_set(text.as_py(), words))
                 held += len(sets[-1])
                 if held >= CHUNK or len(ids) == 65_535:
                     yield _chunk_rows(number, ids, sets, parts)
@@ -240,7 +245,7 @@ def similar_texts(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFra
             yield _chunk_rows(number, ids, sets, parts)
 
     counted = (
-        docs.select("doc_id", "text").mapInPandas(gather, "part int, chunk long, data binary")
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(gather, "part int, chunk long, data binary")
         .groupBy("part").applyInPandas(_count, "chunk long, data binary")
     )
     texts = written(counted.groupBy("chunk").applyInPandas(
@@ -256,7 +261,8 @@ def similar_texts(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFra
     firsts = distinct.select("id", F.explode("first").alias("shingle"))
     least = firsts.groupBy("shingle").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
     blocks = connected_components(firsts.join(least, "shingle").where("id <> least").select("id", "least"))
-    sizes = blocks.groupBy("component").agg(F.count("*").alias("n"))
+    held = distinct.select("id", (F.octet_length("shared") / 8 + 1).alias("held"))
+    sizes = written(blocks.join(held, "id").groupBy("component").agg(F.sum("held").alias("n")), "shingles")
     cut = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = (
         blocks.join(sizes, "component").withColumn("parts", cut)
@@ -264,7 +270,7 @@ def similar_texts(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFra
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .where("parts = 1 or own <> other")
     )
-    tasks = max(1, blocks.count() * 2 // BLOCK)
+    tasks = int((sizes.agg(F.sum("n")).first()[0] or 0) * 2 // BLOCK) + 1
     task = F.when(F.col("parts") > 1, F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))).otherwise(
         F.pmod(F.xxhash64("component"), F.lit(tasks)))
 

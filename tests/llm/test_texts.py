@@ -31,7 +31,7 @@ def _set(text, n):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-@pytest.mark.parametrize("block", [6, 4096])
+@pytest.mark.parametrize("block", [300, 1_000_000])
 def test_similar_texts_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(shingles, "BLOCK", block)
     pick = random.Random(5)
