@@ -92,3 +92,17 @@ def test_top_k_equals_comparing_all(spark, monkeypatch, pivots):
 def test_fewer_candidates_than_asked_for(spark):
     df = spark.createDataFrame([(1, [1, 2]), (2, [3, 4]), (2, [5, 6])], "vec_id long, v array<long>")
     assert {tuple(r) for r in topk.top_k(df, df.where("vec_id = 1"), k=10).collect()} == {(1, 1, 2, 17), (1, 2, 2, 11)}
+
+
+def test_cells_out_of_reach_are_not_copied(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_QUERIES", 8)
+    x = 10 * np.eye(WIDTH)[np.repeat(np.arange(8), 30)] + 0.01 * np.random.default_rng(2).normal(size=(240, WIDTH))
+    df = topk.whole_numbers(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    asked, data = topk.route(df, df.where("vec_id % 5 = 0"), k=3, pivots=40, width=WIDTH)
+    groups = {r.part for r in asked.select("part").distinct().collect()}
+    assert len(groups) >= 6 and data.count() < 3 * 240  # all cells to all groups would be six times 240 or more
+    near = {(r.vec_id, r.part) for r in data.select("vec_id", "part").collect()}
+    whole = np.array([r.v for r in df.orderBy("vec_id").collect()])
+    for i, part in {(r.vec_id, r.part) for r in asked.select("vec_id", "part").distinct().collect()}:
+        scores = (whole @ whole[i]) * (np.arange(240) != i)
+        assert all((j, part) in near for j in np.argsort(-scores)[:3].tolist())
