@@ -1,39 +1,56 @@
-"""Atomic publishing of tables as versioned Parquet folders.
-
-A published table ``name`` under a root folder is
-
-* ``<root>/<name>/data/<version>/`` - one complete Parquet dataset per write, and
-* ``<root>/commits/`` - a small Parquet log with one file per commit and a row per table in it.
-
-A write first fills a fresh version folder; only after that job succeeds is a
-file added to the log. A commit of several tables is one file, so readers switch
-to all of its tables or to none. A ``replace`` commit starts a new snapshot; an
-``append`` commit adds its folder to the current one, so appends never rewrite
-earlier data. Readers take the folders of the newest snapshot, so they see
-either the old contents or the new ones, never an empty or partial table, and a
-failed write leaves the previous version in place. Both steps are ordinary
-Spark writes, so the root may be any Hadoop-compatible shared file system.
-(A transactional table format does the same job where one is installed.)
+"""Atomic publishing of tables as Parquet folders named in a commit log.
+
+Below a root folder lie
+
+* ``<root>/<table>/data/<version>/`` - Parquet datasets, each written once, and
+* ``<root>/log/<number>.json`` - one small file per commit, numbered without gaps.
+
+A write first fills fresh folders; only after that job succeeds is a commit added to
+the log. It may concern several tables, and readers switch to all of it or to none,
+so they never see an empty or partial table, and a failed write changes nothing.
+
+A table consists of parts, each a folder. ``replace`` starts a table anew, ``append``
+adds a folder, and ``swap`` exchanges single parts, for instance those of one archive
+or one state, while the files of all others stay as they are. Commits take the next
+free number, which only one writer can get. A writer that built on what it read says
+so, and is refused if the table has changed meanwhile (``Conflict``).
+
+Roots may lie on any Hadoop-compatible shared file system that can rename a file
+atomically. (A transactional table format does the same job where one is installed.)
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import threading
 import time
 import uuid
+from collections.abc import Iterable
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-_LOG_SCHEMA = StructType(
-    [
-        StructField("version", StringType(), False),
-        StructField("path", StringType(), False),
-        StructField("table", StringType(), False),
-        StructField("op", StringType(), False),
-    ]
-)
+_LOG_SCHEMA = "number bigint, table string, op string, part string, path string, label string"
+_COMMITTING = threading.Lock()
+#: Folders that this process wrote; no others are ever deleted.
+_MADE: set[str] = set()
+
+
+class Conflict(RuntimeError):
+    """A table changed between being read and being committed to."""
+
+
+class Staged(NamedTuple):
+    """A folder written for a table but not committed yet; readers don't see it."""
+
+    table: str
+    part: str | None
+    path: str
 
 
 def work_root(spark: SparkSession, sub: str = "civicload") -> str:
@@ -51,96 +68,216 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
-            mode: str = "replace") -> str:
-    """Write ``df`` as the new contents of table ``name`` (or add it, ``mode='append'``).
+def _on_storage(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    Returns the version folder. Raises, leaving the table as it was, if
-    computing or writing ``df`` fails.
-    """
-    if mode not in ("replace", "append"):
-        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-    version = _new_version()
-    path = f"{root.rstrip('/')}/{name}/data/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    commit(df.sparkSession, root, [(name, version, path)], mode)
-    return path
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process wrote; folders of others are left alone."""
+    if path in _MADE:
+        found, storage = _on_storage(spark, path)
+        storage.delete(found, True)
+        _MADE.discard(path)
+
+
+def _write(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
+    """Write a new folder; what a failed job leaves of it is removed."""
+    _MADE.add(path)
+    try:
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    except Exception:
+        _remove_own(df.sparkSession, path)
+        raise
 
-def snapshot_paths(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Data folders of the current snapshot of ``name``; empty if never published.
 
-    The log holds one small row per commit, so reading it on the driver is
-    bounded by the number of commits, not by the data.
+def stage(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None, part: str | None = None) -> Staged:
+    """Write ``df`` as a future folder of ``name``, or of its part ``part``, without committing it."""
+    path = f"{root.rstrip('/')}/{name}/data/{_new_version()}"
+    _write(df, path, partition_by or ())
+    return Staged(name, None if part is None else _key(part), path)
+
+
+def _key(part: str | None) -> str:
+    return "p" + hashlib.sha256((part or "").encode()).hexdigest()[:24]
+
+
+def stage_parts(df: DataFrame, root: str, name: str, part: str) -> list[Staged]:
+    """Write ``df`` with a folder for each value of the column ``part``, NULL as an empty text.
+
+    One job writes all of them; large parts are spread over tasks. An empty folder
+    comes along, which keeps the columns of a table without rows.
     """
+    path = f"{root.rstrip('/')}/{name}/data/{_new_version()}"
+    key = F.concat(F.lit("p"), F.substring(F.sha2(F.coalesce(F.col(part).cast("string"), F.lit("")), 256), 1, 24))
+    _write(df.withColumn("__part", key).hint("rebalance", F.col("__part")), path, ["__part"])
+    columns = stage(df.limit(0), root, name)
     try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/commits")
-        rows = log.filter(F.col("table") == name).select("version", "path", "op").collect()
-    except Exception as exc:  # no log yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        # One value per part, taken from folder names.
+        found = df.sparkSession.read.parquet(path).select("__part").distinct().collect()
+    except AnalysisException as exc:  # without rows there are no folders to tell columns from
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        found = []
+    return [columns._replace(part="columns")] + [Staged(name, r[0], f"{path}/__part={r[0]}") for r in found]
+
+
+def _create(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file, whole or not at all; False if it exists already."""
+    jvm, gateway = spark._jvm, spark.sparkContext._gateway
+    folder, name = path.rsplit("/", 1)
+    final, storage = _on_storage(spark, path)
+    draft, _ = _on_storage(spark, f"{folder}/_{uuid.uuid4().hex}-{name}")
+    out = storage.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(storage.getUri(), spark._jsc.hadoopConfiguration())
+    try:
+        files.rename(draft, final, gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0))
+        return True
+    except Py4JJavaError as exc:
+        storage.delete(draft, False)
+        if "FileAlreadyExistsException" in exc.java_exception.getClass().getName():
+            return False
+        raise
+
+
+def _log(spark: SparkSession, root: str) -> list[Row]:
+    """All log entries in order. Each is a small row per folder, so the driver can hold them."""
+    try:
+        rows = spark.read.schema(_LOG_SCHEMA).json(f"{root.rstrip('/')}/log").collect()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return []
         raise
-    rows.sort(key=lambda r: r["version"])
-    start = max((i for i, r in enumerate(rows) if r["op"] == "replace"), default=0)
-    return [r["path"] for r in rows[start:]]
+    return sorted(rows, key=lambda r: r["number"])
+
 
+def commit(spark: SparkSession, root: str, staged: Iterable[Staged], mode: str = "replace", read: int | None = None,
+           label: str | None = None) -> int:
+    """Switch readers of all staged tables in one step; returns the number of the commit.
+
+    ``read`` is the number of the newest commit seen when the tables were read. If one
+    of them has changed since, ``Conflict`` is raised and nothing changes.
+    """
+    if mode not in ("replace", "append", "swap", "expire"):
+        raise ValueError(f"mode must be 'replace', 'append', 'swap' or 'expire', not {mode!r}")
+    staged = list(staged)
+    tables = {s.table for s in staged}
+    while True:
+        with _COMMITTING:
+            log = _log(spark, root)
+            if read is not None and (changed := {e["table"] for e in log if e["number"] > read} & tables):
+                raise Conflict(f"changed since they were read: {sorted(changed)}")
+            number = max((e["number"] for e in log), default=0) + 1
+            lines = [json.dumps({"number": number, "table": s.table, "op": mode, "part": s.part, "path": s.path, "label": label}) for s in staged]
+            if _create(spark, f"{root.rstrip('/')}/log/{number:012d}.json", "\n".join(lines)):
+                return number
+
+
+def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None, mode: str = "replace",
+            read: int | None = None) -> str:
+    """Write ``df`` as the new contents of table ``name`` (or add it, ``mode='append'``).
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the newest commit of ``name``, or None if never published."""
-    paths = snapshot_paths(spark, root, name)
-    return paths[-1] if paths else None
+    Returns the new folder. Raises, leaving the table as it was, if computing or
+    writing ``df`` fails, or if the table has changed since commit ``read``.
+    """
+    new = stage(df, root, name, partition_by)
+    try:
+        commit(df.sparkSession, root, [new], mode, read)
+    except Conflict:
+        _remove_own(df.sparkSession, new.path)
+        raise
+    return new.path
+
+
+def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
+    """Replace several tables at once; if any of them fails, all keep their contents."""
+    commit(spark, root, [stage(df, root, name) for name, df in tables.items()])
+
+
+def last_commit(spark: SparkSession, root: str) -> int:
+    """Number of the newest commit, 0 before the first."""
+    return max((e["number"] for e in _log(spark, root)), default=0)
+
+
+def _folders(log: list[Row], name: str, number: int | None = None) -> dict[str, str] | None:
+    """Folders of a table by part, as of a commit; None before its first."""
+    found = None
+    for at, entries in groupby((e for e in log if e["table"] == name), key=lambda e: e["number"]):
+        entries = list(entries)
+        if (number is None or at <= number) and entries[0]["op"] != "expire":
+            found = {} if found is None or entries[0]["op"] == "replace" else found
+            found |= {e["part"] or e["path"]: e["path"] for e in entries}
+    return found
+
+
+def snapshot_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Data folders of the current contents of ``name``; empty if never published."""
+    return list((_folders(_log(spark, root), name) or {}).values())
 
 
 def is_published(spark: SparkSession, root: str, name: str) -> bool:
     return bool(snapshot_paths(spark, root, name))
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current contents of a published table; raises if it was never published."""
-    paths = snapshot_paths(spark, root, name)
-    if not paths:
-        raise FileNotFoundError(f"table {name!r} has not been published under {root}")
-    return spark.read.parquet(*paths)
-
+def read_published(spark: SparkSession, root: str, name: str, parts: Iterable[str | None] | None = None,
+                   number: int | None = None) -> DataFrame:
+    """The contents of a published table, now or as of a commit; raises if there are none.
 
-def new_run_root(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the work root for one run of a job's tables."""
-    return f"{work_root(spark)}/{job}/{_new_version()}"
+    With ``parts`` only these are read; those the table lacks have no rows.
+    """
+    log = _log(spark, root)
+    if number in {int(e["part"]) for e in log if e["table"] == name and e["op"] == "expire"}:
+        raise FileNotFoundError(f"version {number} of {name!r} has expired")
+    folders = _folders(log, name, number)
+    if not folders:
+        raise FileNotFoundError(f"table {name!r} has not been published under {root}")
+    if parts is not None:
+        wanted = {_key(p) for p in parts} & set(folders)
+        if not wanted:
+            return spark.read.parquet(next(iter(folders.values()))).limit(0)
+        folders = {p: folders[p] for p in wanted}
+    return spark.read.parquet(*folders.values())
 
 
-def lasting_root(spark: SparkSession, data_dir: str, job: str) -> str:
-    """The folder in which a job keeps its tables from run to run, one per data folder."""
-    return f"{work_root(spark)}/{job}/{hashlib.sha1(data_dir.encode()).hexdigest()}"
+def versions(spark: SparkSession, root: str, name: str) -> list[tuple[int, str | None]]:
+    """Number and label of each commit to a table that hasn't expired, oldest first."""
+    log = [e for e in _log(spark, root) if e["table"] == name]
+    expired = {int(e["part"]) for e in log if e["op"] == "expire"}
+    return sorted({(e["number"], e["label"]) for e in log if e["op"] != "expire" and e["number"] not in expired}, key=lambda v: v[0])
 
 
-def stage(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> tuple[str, str, str]:
-    """Write ``df`` as a future version of ``name`` without committing it.
+def expire_versions(spark: SparkSession, root: str, name: str, numbers: Iterable[int]) -> list[str]:
+    """Let versions of a table go, and delete the folders that no remaining version uses.
 
-    Returns ``(name, version, path)`` for ``commit``. Staged folders that are
-    never committed are invisible to readers.
+    The current version always stays. Readers are told first: the log marks the
+    versions before anything is deleted. Folders that another process wrote aren't
+    deleted but returned, for whoever looks after the storage.
     """
-    version = _new_version()
-    path = f"{root.rstrip('/')}/{name}/data/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return name, version, path
+    known = [n for n, _ in versions(spark, root, name)]
+    gone = set(numbers) & set(known[:-1])
+    if not gone:
+        return []
+    commit(spark, root, [Staged(name, str(n), "") for n in sorted(gone)], "expire")
+    log = _log(spark, root)
+    used = {path for n in known if n not in gone for path in _folders(log, name, n).values()}
+    unused = {path for n in gone for path in _folders(log, name, n).values()} - used
+    for path in sorted(unused & _MADE):
+        _remove_own(spark, path)
+        unused.discard(path)
+    return sorted(unused)
 
 
-def commit(spark: SparkSession, root: str, staged: list[tuple[str, str, str]], mode: str = "replace") -> None:
-    """Switch readers of all staged tables to their new versions in one step."""
-    stamp = _new_version()
-    entries = spark.createDataFrame([(stamp, path, name, mode) for name, _, path in staged], _LOG_SCHEMA)
-    entries.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/commits")
+def new_run_root(spark: SparkSession, job: str) -> str:
+    """A fresh folder under the work root for one run of a job's tables."""
+    return f"{work_root(spark)}/{job}/{_new_version()}"
 
 
-def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
-    """Replace several tables at once; if any of them fails, all keep their contents."""
-    commit(spark, root, [stage(df, root, name) for name, df in tables.items()])
+def lasting_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The folder in which a job keeps its tables from run to run, one per data folder."""
+    return f"{work_root(spark)}/{job}/{hashlib.sha1(data_dir.encode()).hexdigest()}"
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -149,7 +286,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet and read back: computed once, however often it is used."""
+    """``df`` written once as Parquet and read back: computed once, however often it is used.
+
+    The folder is removed when the application ends, so results to keep must be saved elsewhere.
+    """
     path = new_folder(df.sparkSession, name)
+    found, storage = _on_storage(df.sparkSession, path)
     df.write.parquet(path)
+    storage.deleteOnExit(found)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from civicload.jobs import loads, reports
 from civicload.operators import enforce_max_lengths
 from civicload.plans.loads import append_strict
-from civicload.sources.publish import is_published, publish, publish_together, read_published
+from civicload.sources.publish import (
+    Conflict, commit, expire_versions, is_published, last_commit, publish, publish_together, read_published, snapshot_paths, stage,
+    stage_parts, versions,
+)
 
 
 @pytest.fixture()
@@ -37,7 +40,52 @@ def test_tables_switch_together_or_not_at_all(spark, root):
     assert [read_published(spark, root, t).count() for t in "ab"] == [1, 1]
     publish_together(spark, root, {"a": spark.range(7), "b": spark.range(8)})
     assert [read_published(spark, root, t).count() for t in "ab"] == [7, 8]
-    assert len([f for f in os.listdir(f"{root}/commits") if f.endswith(".parquet")]) == 2
+    assert [f for f in sorted(os.listdir(f"{root}/log")) if f.endswith("json") and f[0] not in "._"] == ["000000000001.json", "000000000002.json"]
+    assert len(os.listdir(f"{root}/b/data")) == 2  # the failed write has left nothing
+
+
+def _files(spark, root, name):
+    return {f: os.path.getmtime(f) for path in snapshot_paths(spark, root, name) for f in map(lambda n: os.path.join(path, n), os.listdir(path))}
+
+
+def test_one_part_is_swapped_and_others_keep_their_files(spark, root):
+    rows = [("a", 1), ("a", 2), ("b", 3), (None, 4), ("1", 5)]
+    commit(spark, root, stage_parts(spark.createDataFrame(rows, "part string, n int"), root, "t", "part"))
+    assert sorted(r.n for r in read_published(spark, root, "t").collect()) == [1, 2, 3, 4, 5]
+    before = _files(spark, root, "t")
+    commit(spark, root, [stage(spark.createDataFrame([("a", 9)], "part string, n int"), root, "t", part="a")], "swap")
+    after = _files(spark, root, "t")
+    assert sorted(r.n for r in read_published(spark, root, "t").collect()) == [3, 4, 5, 9]
+    assert [r.n for r in read_published(spark, root, "t", parts=["a", "none"]).collect()] == [9]
+    assert read_published(spark, root, "t", parts=["none"]).columns == ["part", "n"]
+    assert 0 < len(before.keys() & after.keys()) and all(before[f] == after[f] for f in before.keys() & after.keys())
+    commit(spark, root, stage_parts(spark.createDataFrame([], "part string, n int"), root, "t", "part"))
+    assert read_published(spark, root, "t").count() == 0
+
+
+def test_a_writer_notices_that_the_table_changed(spark, root):
+    publish(spark.range(2), root, "t")
+    seen = last_commit(spark, root)
+    publish(spark.range(1), root, "other")
+    publish(spark.range(3), root, "t", read=seen)
+    with pytest.raises(Conflict):
+        publish(spark.range(4), root, "t", read=seen)
+    assert read_published(spark, root, "t").count() == 3
+
+
+def test_expired_versions_go_and_others_stay(spark, root):
+    reader = None
+    for n in range(1, 31):
+        publish(spark.range(n), root, "t")
+        if n == 29:
+            reader = read_published(spark, root, "t")
+    numbers = [v for v, _ in versions(spark, root, "t")]
+    assert expire_versions(spark, root, "t", numbers[:27] + numbers[-1:]) == []
+    assert [v for v, _ in versions(spark, root, "t")] == numbers[27:]
+    assert len(os.listdir(f"{root}/t/data")) == 3
+    assert reader.count() == 29 and read_published(spark, root, "t", number=numbers[27]).count() == 28
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, root, "t", number=numbers[0])
 
 
 def test_refresh_job_run_twice_keeps_one_table(spark, root, tables_root):
