@@ -27,7 +27,7 @@ from civicload.plans import responses as resp
 from civicload.plans.merge import merge_places_complaints
 from civicload.sources import jdbc
 from civicload.sources.publish import (
-    commit, lasting_root, new_run_root, publish, publish_together, read_published, stage,
+    commit, lasting_root, new_run_root, publish, publish_together, read_published, stage, stage_parts,
 )
 from civicload.sources.tables import Tables
 from civicload.sources.typed_tables import ColumnSpec, create_table_as
@@ -176,14 +176,14 @@ def resume_pending(spark: SparkSession, data_dir: str, root: str, target: str =
     typed = core.ingest_complaints(spark, data_dir)
     pending = _distinct_lines(typed.join(done, typed["source_file"] == done["path"], "left_anti"))
     started = dt.datetime.now()
-    lp.seed_table(typed.limit(0), root, target)
     files = t.complaint_rows.select("source_file").distinct().join(done, F.col("source_file") == done["path"], "left_anti")
     try:
-        path = publish(pending, root, target, mode="append")
+        staged = stage_parts(pending, root, target, "source_file")
+        commit(spark, root, staged, "swap")
     except Exception:
         lp.record_file_runs(root, files.withColumn("count", F.lit(None)), "complaints", started, dt.datetime.now(), "failed")
         raise
-    per_file = spark.read.parquet(path).groupBy("source_file").count()
+    per_file = spark.read.parquet(*[s.path for s in staged]).groupBy("source_file").count()
     counts = files.join(per_file, "source_file", "left").fillna(0, ["count"])
     lp.record_file_runs(root, counts, "complaints", started, dt.datetime.now())
     return read_published(spark, root, target)
@@ -205,24 +205,19 @@ def reload_archive_into(spark: SparkSession, data_dir: str, root: str, path: str
                         target: str = "complaints_typed") -> DataFrame:
     """Replace the rows ``target`` holds from archive ``path`` by a fresh typing of it.
 
-    Rows of other archives are carried over unchanged; the archive's rejects
-    replace its earlier rejects; the run is recorded. Returns the rows from ``path``.
+    Each archive has a folder of its own, so the files of other archives stay as
+    they are. The archive's rejects replace its earlier ones in the same step, and the
+    run is recorded. Returns the rows from ``path``.
     """
     raw = Tables(spark, data_dir).complaint_rows.filter(F.col("source_file") == F.lit(path))
     typed, rejects = cp.type_complaints(raw)
     started = dt.datetime.now()
-    lp.seed_table(_distinct_lines(core.ingest_complaints(spark, data_dir)), root, target)
-    others = read_published(spark, root, target).filter(F.col("source_file") != F.lit(path))
-    new_rows = stage(others.unionByName(_distinct_lines(typed)), root, target)
-    staged = [new_rows]
-    if lp.is_published(spark, root, "complaint_rejects"):
-        kept = read_published(spark, root, "complaint_rejects").filter(F.col("source_file") != F.lit(path))
-        staged.append(stage(kept.unionByName(rejects), root, "complaint_rejects"))
-    else:
-        staged.append(stage(rejects, root, "complaint_rejects"))
-    commit(spark, root, staged)
+    if not lp.is_published(spark, root, target):
+        commit(spark, root, stage_parts(_distinct_lines(core.ingest_complaints(spark, data_dir)), root, target, "source_file"))
+    staged = [stage(_distinct_lines(typed), root, target, part=path), stage(rejects, root, "complaint_rejects", part=path)]
+    commit(spark, root, staged, "swap")
     lp.record_runs(spark, root, [(path, "complaints", started, dt.datetime.now(), "succeeded", None)])
-    return read_published(spark, root, target).filter(F.col("source_file") == F.lit(path))
+    return read_published(spark, root, target, parts=[path])
 
 
 def reload_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -249,10 +244,12 @@ def refresh_merged_table(spark: SparkSession, data_dir: str, root: str | None =
 def nightly(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Ingest, clean, deduplicate and merge; publish every table together at the end.
 
+    Refused rows, with their raw values, and refused files are stored with the reason.
     All new versions are written first; readers are switched only after every
     step succeeded, so a failure leaves all published tables as they were.
     """
-    typed = core.ingest_complaints(spark, data_dir)
+    t = Tables(spark, data_dir)
+    typed, rejects = cp.type_complaints(t.complaint_rows)
     flat = core.ingest_demographics(spark, data_dir)
     staged = [stage(typed, root, "complaints_typed"), stage(flat, root, "demographics")]
     typed_r = spark.read.parquet(staged[0][2])
@@ -265,6 +262,7 @@ def nightly(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     staged += [stage(dedup_c, root, "complaints_dedup"), stage(dedup_d, root, "demographics_dedup")]
     merged = merge_places_complaints(spark.read.parquet(staged[5][2]), spark.read.parquet(staged[4][2]))
     staged.append(stage(merged, root, "merged"))
+    staged += [stage(rejects, root, "complaint_rejects"), stage(cp.refused_files(t.landed_files), root, "refused_files")]
     commit(spark, root, staged)
     return read_published(spark, root, "merged")
 
@@ -274,6 +272,35 @@ def nightly_refresh(spark: SparkSession, data_dir: str, root: str | None = None)
     return nightly(spark, data_dir, root or lasting_root(spark, data_dir, "nightly_refresh"))
 
 
+REPORTED_STEPS = [
+    # step, tables it reads, table it writes, kind of landed file it may refuse
+    ("ingest_complaints", (), "complaints_typed", "complaints"),
+    ("ingest_demographics", (), "demographics", "demographics"),
+    ("clean_complaints", ("complaints_typed",), "complaints_clean", None),
+    ("clean_demographics", ("demographics",), "demographics_clean", None),
+    ("dedup_complaints", ("complaints_clean",), "complaints_dedup", None),
+    ("dedup_demographics", ("demographics_clean",), "demographics_dedup", None),
+    ("merge_by_state", ("complaints_dedup", "demographics_dedup"), "merged", None),
+]
+
+
+def nightly_refresh_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the daily job, and report for each step the rows that went in and came out and the files refused.
+
+    Counts are taken from the published tables, so they are those of what was stored.
+    """
+    root = root or lasting_root(spark, data_dir, "nightly_refresh")
+    nightly(spark, data_dir, root)
+    t = Tables(spark, data_dir)
+    landed = {"complaints": t.complaint_rows, "demographics": t.zip_profiles}
+    names = {name for _, read, wrote, _ in REPORTED_STEPS for name in (*read, wrote)}
+    rows = {name: read_published(spark, root, name).count() for name in names} | {k: df.count() for k, df in landed.items()}
+    refused = dict(read_published(spark, root, "refused_files").groupBy("kind").count().collect())
+    return spark.createDataFrame(
+        [(step, sum(rows[name] for name in read or (kind,)), rows[wrote], refused.get(kind, 0)) for step, read, wrote, kind in REPORTED_STEPS],
+        "step string, rows_in bigint, rows_out bigint, refused_files bigint")
+
+
 def complaint_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored complaints joined to their company responses: ``id, product, response``."""
     t = Tables(spark, data_dir)

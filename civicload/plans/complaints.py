@@ -72,7 +72,7 @@ def with_landing(rows: DataFrame, landed_files: DataFrame) -> DataFrame:
     return rows.join(land, rows["source_file"] == land["path"], "left").drop("path")
 
 
-def _latest_first(*fields: str) -> list:
+def latest_first(*fields: str) -> list:
     """Delivery order within an id: last landed first, then the highest line.
 
     What ties after that goes to the greater path and the smaller values, so
@@ -93,7 +93,7 @@ def current_rows(raw: DataFrame, landed_files: DataFrame, *fields: str) -> DataF
     good = raw.filter(id_reject_reason("complaint_id").isNull())
     names = [f"raw_{c}" for c in fields]
     typed = good.select(*typed_projection(good), *[F.col(c).alias(n) for c, n in zip(fields, names)])
-    w = Window.partitionBy("id").orderBy(*_latest_first(*names))
+    w = Window.partitionBy("id").orderBy(*latest_first(*names))
     return (
         with_landing(typed, landed_files).withColumn("__rank", F.row_number().over(w))
         .filter("__rank = 1")
@@ -111,7 +111,7 @@ def complaint_history(raw: DataFrame, landed_files: DataFrame) -> DataFrame:
     values = [*COMPLAINT_COLUMNS[1:], "company_response"]
     good = raw.filter(id_reject_reason("complaint_id").isNull())
     typed = good.select(*typed_projection(good), to_text("company_response_to_consumer").alias("company_response"))
-    landing = Window.partitionBy("id", "last_landed_at").orderBy(*_latest_first("company_response"))
+    landing = Window.partitionBy("id", "last_landed_at").orderBy(*latest_first("company_response"))
     rows = with_landing(typed, landed_files).withColumn("__rank", F.row_number().over(landing)).filter("__rank = 1")
     order = Window.partitionBy("id").orderBy(F.col("last_landed_at").asc_nulls_first())
     value = F.struct(*values)
@@ -130,12 +130,17 @@ def load_rejects(raw: DataFrame, landed_files: DataFrame) -> DataFrame:
     rows = type_complaints(raw)[1].select(
         F.lit("row").alias("item"), F.col("source_file").alias("path"), F.lit(None).cast("bigint").alias("file_id"),
         "line_no", F.col("complaint_id").alias("raw_id"), F.col("reject_reason").alias("reason"))
-    members = F.when(F.col("member_count") == 0, "no_member").otherwise("several_members")
-    files = bad_archives(landed_files).select("path", "file_id", members.alias("reason")).union(
-        refused_profile_files(landed_files).select("path", "file_id", F.lit("not_an_array")))
+    files = refused_files(landed_files).drop("kind")
     return rows.unionByName(files.withColumn("item", F.lit("file")), allowMissingColumns=True)
 
 
+def refused_files(landed_files: DataFrame) -> DataFrame:
+    """Landed files that the loads refuse: ``kind, path, file_id, reason``."""
+    members = F.when(F.col("member_count") == 0, "no_member").otherwise("several_members")
+    return bad_archives(landed_files).select(F.lit("complaints").alias("kind"), "path", "file_id", members.alias("reason")).union(
+        refused_profile_files(landed_files).select(F.lit("demographics"), "path", "file_id", F.lit("not_an_array")))
+
+
 def current_complaints(raw: DataFrame, landed_files: DataFrame) -> DataFrame:
     """One typed row per complaint id: its most recent delivery."""
     return current_rows(raw, landed_files).select(*COMPLAINT_COLUMNS)

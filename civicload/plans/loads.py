@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from civicload.operators import check_primary_key
 from civicload.operators.constraints import KeyViolation
-from civicload.sources.publish import is_published, publish, read_published
+from civicload.sources.publish import Conflict, is_published, last_commit, publish, read_published
 
 log = logging.getLogger(__name__)
 
@@ -44,11 +44,13 @@ def append_strict(batch: DataFrame, root: str, name: str, key: str = "id") -> Da
     """Append ``batch`` in one commit if it keeps ``key`` unique and non-NULL, else refuse it all.
 
     Violations (NULL key, key repeated in the batch, key already stored) are
-    found with one grouped count and one semi join; when there are any, they
+    found with one grouped count and one semi join. ``Conflict`` is raised if the
+    table changes between that check and the append. When there are violations, they
     are published as ``<name>_key_violations`` and a ``KeyViolation`` naming a
     sample of the ids is raised before anything is appended.
     """
     spark = batch.sparkSession
+    seen = last_commit(spark, root)
     stored = read_published(spark, root, name)
     violations = check_primary_key(batch, key, existing=stored)
     sample = violations.select(key).distinct().limit(REPORT_SAMPLE).collect()
@@ -56,7 +58,7 @@ def append_strict(batch: DataFrame, root: str, name: str, key: str = "id") -> Da
         publish(violations, root, f"{name}_key_violations")
         ids = [r[key] for r in sample]
         raise KeyViolation(f"batch breaks the key {key!r} of {name!r}; for instance ids {ids}", ids)
-    publish(batch.select(*stored.columns), root, name, mode="append")
+    publish(batch.select(*stored.columns), root, name, mode="append", read=seen)
     return read_published(spark, root, name)
 
 
@@ -67,10 +69,11 @@ def append_new(batch: DataFrame, root: str, name: str, key: str = "id") -> tuple
     anti join, so repeated loads of the same batch add nothing.
     """
     spark = batch.sparkSession
+    seen = last_commit(spark, root)
     stored = read_published(spark, root, name)
     keys = stored.select(F.col(key).alias("__k"))
     fresh = batch.join(keys, batch[key] == keys["__k"], "left_anti").select(*stored.columns)
-    path = publish(fresh, root, name, mode="append")
+    path = publish(fresh, root, name, mode="append", read=seen)
     added = spark.read.parquet(path).count()
     skipped = batch.count() - added
     log.info("append_new %s: %d rows added, %d skipped", name, added, skipped)
@@ -81,14 +84,20 @@ def upsert(changes: DataFrame, root: str, name: str, key: str = "id") -> DataFra
     """Replace stored rows by key with ``changes`` and add new keys, as one commit.
 
     The new snapshot is (stored rows whose key is not in ``changes``) plus
-    ``changes``: one anti join, written in full before the switch.
+    ``changes``: one anti join, written in full before the switch. If another writer
+    changes the table meanwhile, the work is done again on what it left.
     """
     spark = changes.sparkSession
-    stored = read_published(spark, root, name)
     ck = changes.select(F.col(key).alias("__k"))
-    kept = stored.join(ck, stored[key] == ck["__k"], "left_anti")
-    publish(kept.unionByName(changes.select(*stored.columns)), root, name)
-    return read_published(spark, root, name)
+    while True:
+        seen = last_commit(spark, root)
+        stored = read_published(spark, root, name)
+        kept = stored.join(ck, stored[key] == ck["__k"], "left_anti")
+        try:
+            publish(kept.unionByName(changes.select(*stored.columns)), root, name, read=seen)
+            return read_published(spark, root, name)
+        except Conflict:
+            log.info("upsert into %s: the table changed meanwhile, trying again", name)
 
 
 def record_runs(spark: SparkSession, root: str, runs: list[tuple]) -> None:
