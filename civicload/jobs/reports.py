@@ -264,6 +264,12 @@ def overdue_complaints(spark, data_dir):
     return resp.overdue_complaints(Tables(spark, data_dir).company_responses)
 
 
+def time_to_final_answer(spark, data_dir):
+    """How long complaints of each product wait for a final answer, open ones taken into account."""
+    t = Tables(spark, data_dir)
+    return resp.time_to_final_answer(t.company_responses, core.current_complaints(spark, data_dir), t.stored_complaints)
+
+
 def orphan_responses(spark, data_dir):
     """Response events naming an unknown complaint id."""
     t = Tables(spark, data_dir)

@@ -355,3 +355,15 @@ SELECT a.zipcode, sum(b.n) AS complaints, sum(b.people) AS population_2019,
 FROM p a JOIN p b ON 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(a.lat - b.lat) / 2), 2)
   + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lng - b.lng) / 2), 2)))) <= 50
 GROUP BY 1"""
+
+TIME_TO_FINAL_ANSWER = f"""WITH {_CURRENT},
+k AS (SELECT CAST(id AS BIGINT) AS id, t_product AS product, t_date AS received FROM cur),
+a AS (SELECT * FROM k UNION ALL SELECT id, product, date_received FROM stored_complaints WHERE id NOT IN (SELECT id FROM k)),
+r AS (SELECT complaint_id, min(event_time) FILTER (WHERE response NOT IN ('Acknowledged', 'In progress')) AS final FROM company_responses GROUP BY 1),
+d AS (SELECT product, final IS NOT NULL AS closed, greatest(0, CAST(coalesce(final, (SELECT max(event_time) FROM company_responses)) AS DATE) - received) AS days
+      FROM a JOIN r ON id = complaint_id WHERE product <> 'nan' AND received IS NOT NULL),
+c AS (SELECT DISTINCT product, days FROM d WHERE closed),
+n AS (SELECT c.product, c.days, count(*) AS at_risk, count(*) FILTER (WHERE d.closed AND d.days = c.days) AS closed
+      FROM c JOIN d ON d.product = c.product AND d.days >= c.days GROUP BY 1, 2)
+SELECT n.product, n.days, any_value(n.at_risk), any_value(n.closed), product(1 - m.closed / m.at_risk) AS open_share
+FROM n JOIN n m ON m.product = n.product AND m.days <= n.days GROUP BY 1, 2"""

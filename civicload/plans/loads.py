@@ -40,6 +40,11 @@ def seed_table(df: DataFrame, root: str, name: str) -> None:
         publish(df, root, name)
 
 
+def _aligned(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch with the columns of the table; those it lacks are NULL."""
+    return batch.select(*[F.col(f.name) if f.name in batch.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema])
+
+
 def append_strict(batch: DataFrame, root: str, name: str, key: str = "id") -> DataFrame:
     """Append ``batch`` in one commit if it keeps ``key`` unique and non-NULL, else refuse it all.
 
@@ -58,7 +63,7 @@ def append_strict(batch: DataFrame, root: str, name: str, key: str = "id") -> Da
         publish(violations, root, f"{name}_key_violations")
         ids = [r[key] for r in sample]
         raise KeyViolation(f"batch breaks the key {key!r} of {name!r}; for instance ids {ids}", ids)
-    publish(batch.select(*stored.columns), root, name, mode="append", read=seen)
+    publish(_aligned(batch, stored), root, name, mode="append", read=seen)
     return read_published(spark, root, name)
 
 
@@ -72,7 +77,7 @@ def append_new(batch: DataFrame, root: str, name: str, key: str = "id") -> tuple
     seen = last_commit(spark, root)
     stored = read_published(spark, root, name)
     keys = stored.select(F.col(key).alias("__k"))
-    fresh = batch.join(keys, batch[key] == keys["__k"], "left_anti").select(*stored.columns)
+    fresh = _aligned(batch.join(keys, batch[key] == keys["__k"], "left_anti"), stored)
     path = publish(fresh, root, name, mode="append", read=seen)
     added = spark.read.parquet(path).count()
     skipped = batch.count() - added
@@ -85,7 +90,8 @@ def upsert(changes: DataFrame, root: str, name: str, key: str = "id") -> DataFra
 
     The new snapshot is (stored rows whose key is not in ``changes``) plus
     ``changes``: one anti join, written in full before the switch. If another writer
-    changes the table meanwhile, the work is done again on what it left.
+    changes the table meanwhile, the work is done again on what it left. Columns that
+    ``changes`` lacks keep their stored values.
     """
     spark = changes.sparkSession
     ck = changes.select(F.col(key).alias("__k"))
@@ -94,7 +100,10 @@ def upsert(changes: DataFrame, root: str, name: str, key: str = "id") -> DataFra
         stored = read_published(spark, root, name)
         kept = stored.join(ck, stored[key] == ck["__k"], "left_anti")
         try:
-            publish(kept.unionByName(changes.select(*stored.columns)), root, name, read=seen)
+            new = changes
+            if lacking := [c for c in stored.columns if c not in changes.columns]:
+                new = changes.join(stored.select(F.col(key).alias("__s"), *lacking), changes[key] == F.col("__s"), "left")
+            publish(kept.unionByName(new.select(*stored.columns)), root, name, read=seen)
             return read_published(spark, root, name)
         except Conflict:
             log.info("upsert into %s: the table changed meanwhile, trying again", name)

@@ -12,14 +12,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
-    CountVectorizer, HashingTF, IndexToString, NGram, OneHotEncoder, RegexTokenizer, SQLTransformer, StringIndexer,
-    UnivariateFeatureSelector, VectorAssembler,
+    CountVectorizer, FeatureHasher, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer,
+    UnivariateFeatureSelector,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicload.functions import is_blank_or_token
 from civicload.plans.reports import narrative_words
 from civicload.sources.publish import written
 
@@ -37,7 +36,7 @@ def classify_product(current: DataFrame, held_out: F.Column) -> DataFrame:
     terms stops the model from fitting the filler words of the narratives.
     """
     text = F.col("raw_consumer_complaint_narrative")
-    rows = current.filter(F.col("product").isNotNull() & ~is_blank_or_token(text)).select(
+    rows = current.filter(F.col("product").isNotNull() & text.isNotNull()).select(
         "id", "product", text.alias("narrative"), held_out.alias("__held")
     )
     train, test = rows.filter(~F.col("__held")), rows.filter(F.col("__held"))
@@ -74,8 +73,10 @@ def narrative_topics(current: DataFrame, topics: int = 10, name_words: int = 5,
     if rows.isEmpty():
         return rows.select("id", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("array<string>").alias("topic_words"),
                            F.lit(None).cast("double").alias("share"))
-    # A limit of at least 2 lets the words of a single narrative count.
+    # A limit of at least 2 lets the words of a single narrative count. If all words are common, all count.
     most = max(2.0, common * rows.count())
+    if rows.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") <= most).isEmpty():
+        most = float(2 ** 62)
     terms = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, maxDF=most).fit(rows)
     model = LDA(k=topics, maxIter=rounds, seed=0).fit(terms.transform(rows))
     # One row per topic: the names are bounded by the number of topics.
@@ -94,10 +95,10 @@ def narrative_topics(current: DataFrame, topics: int = 10, name_words: int = 5,
 def predict_timely(current: DataFrame, held_out: F.Column) -> DataFrame:
     """Probability of a timely answer from company, product, state and channel.
 
-    Each attribute is one-hot encoded (missing and unseen values get their own
-    slot) and a strongly regularised logistic regression is fit on the
-    training rows: most companies have few complaints, and weak regularisation
-    lets their one-hot weights fit noise.
+    Attributes are hashed into a fixed number of features, so the model doesn't grow
+    with the number of companies and no list of them is made. A strongly regularised
+    logistic regression is fit on the training rows: most companies have few
+    complaints, and weak regularisation lets their weights fit noise.
     """
     cats = ["company", "product", "state", "submitted_via"]
     answered = current.filter(F.col("raw_timely_response").isin("Yes", "No")).select(
@@ -105,11 +106,9 @@ def predict_timely(current: DataFrame, held_out: F.Column) -> DataFrame:
         (F.col("raw_timely_response") == "Yes").cast("double").alias("label"), held_out.alias("__held"),
     )
     train, test = answered.filter(~F.col("__held")), answered.filter(F.col("__held"))
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features")
+    hashed = FeatureHasher(inputCols=cats, outputCol="features", numFeatures=HASH_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.3, elasticNetParam=0.0, maxIter=50)
-    model = Pipeline(stages=[*idx, enc, vec, lr]).fit(train)
+    model = Pipeline(stages=[hashed, lr]).fit(train)
     return model.transform(test).select("id", vector_to_array("probability")[1].alias("p_timely"))
 
 

@@ -7,7 +7,7 @@ events costs one small struct per map task, not a sort of all its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicload.functions import micros_between
@@ -66,6 +66,30 @@ def overdue_complaints(responses: DataFrame, as_of=None, days: int = 15) -> Data
     )
 
 
+def time_to_final_answer(responses: DataFrame, current: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per product, how many complaints still wait after so many days: ``at_risk, closed, open_share``.
+
+    Complaints are those with a response event, as in ``current`` or else in
+    ``stored``, with a product and a date. They close on the day of their first final
+    answer, or are open until the day of the last event of all. Open ones count among
+    those at risk for as long as they were seen (the Kaplan-Meier estimate).
+    """
+    final = F.when(~F.col("response").isin(*FINAL_PENDING), F.col("event_time"))
+    answered = responses.groupBy("complaint_id").agg(F.to_date(F.min(final)).alias("closed_on"))
+    last = responses.select(F.to_date(F.max("event_time"))).scalar()
+    known = current.select(F.col("id").cast("bigint").alias("id"), "product", "date_received")
+    older = stored.join(known.select(F.col("id").alias("__id")), F.col("id") == F.col("__id"), "left_anti")
+    named = known.union(older.select("id", "product", "date_received")).filter("product <> 'nan' and date_received is not null")
+    until = F.coalesce("closed_on", last)
+    days = named.join(answered, F.col("id") == F.col("complaint_id")).select(
+        "product", F.greatest(F.lit(0), F.datediff(until, "date_received")).alias("days"), F.col("closed_on").isNotNull().alias("closed"))
+    per_day = days.groupBy("product", "days").agg(F.count("*").alias("n"), F.count_if("closed").alias("closed"))
+    rest = Window.partitionBy("product").orderBy(F.desc("days"))
+    at_risk = per_day.withColumn("at_risk", F.sum("n").over(rest)).filter("closed > 0")
+    so_far = Window.partitionBy("product").orderBy("days")
+    return at_risk.select("product", "days", "at_risk", "closed", F.product(1 - F.col("closed") / F.col("at_risk")).over(so_far).alias("open_share"))
+
+
 def orphan_responses(responses: DataFrame, *known_ids: DataFrame) -> DataFrame:
     """Events naming a complaint id absent from every ``known_ids`` frame (one ``id`` column each)."""
     out = responses

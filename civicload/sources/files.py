@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from civicload.operators.relational import snake_case
 
-# Bytes of decompressed CSV parsed per Arrow block.
+# Bytes of decompressed CSV parsed per Arrow block, unless a scan sets another size; no record may be longer.
 CSV_BLOCK_BYTES = 8 << 20
 
 
@@ -103,7 +103,7 @@ def _relative(path: str, root: str | None) -> str:
 
 
 def _archive_batches(path: str, columns: list[str], strict: bool,
-                     relative_to: str | None = None) -> Iterator[pa.RecordBatch]:
+                     relative_to: str | None = None, block_bytes: int = CSV_BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     out_schema = _arrow_schema(columns)
     name = _relative(path, relative_to)
     with _open(path) as f, zipfile.ZipFile(f) as archive:
@@ -121,7 +121,7 @@ def _archive_batches(path: str, columns: list[str], strict: bool,
             reader = pacsv.open_csv(
                 raw,
                 read_options=pacsv.ReadOptions(
-                    use_threads=False, block_size=CSV_BLOCK_BYTES, encoding="utf-8"),
+                    use_threads=False, block_size=block_bytes, encoding="utf-8"),
                 parse_options=pacsv.ParseOptions(newlines_in_values=True),
                 convert_options=pacsv.ConvertOptions(
                     column_types={h: pa.string() for h in header},
@@ -169,7 +169,7 @@ def _listing(spark: SparkSession, paths: str | Iterable[str], recursive: bool, n
 def scan_zipped_csv(spark: SparkSession, paths: str | Iterable[str], columns: Iterable[str],
                     num_partitions: int | None = None, strict: bool = True,
                     relative_to: str | None = None, recursive: bool = False,
-                    name_glob: str = "*.zip") -> DataFrame:
+                    name_glob: str = "*.zip", block_bytes: int = CSV_BLOCK_BYTES) -> DataFrame:
     """Rows of the single CSV inside each ZIP archive, as text.
 
     Output: ``source_file`` (archive path), ``line_no`` (data record within the
@@ -186,7 +186,8 @@ def scan_zipped_csv(spark: SparkSession, paths: str | Iterable[str], columns: It
     ``recursive`` also lists the folders below, and only file names matching
     ``name_glob`` are read. Only the listing runs through Spark's binary-file
     source (the content is not read there); archives are then read where
-    their task runs.
+    their task runs. A task holds ``block_bytes`` of text at a time; a longer record
+    fails the scan, which then needs a larger value.
     """
     columns = list(columns)
     listing = _listing(spark, paths, recursive, name_glob)
@@ -196,7 +197,7 @@ def scan_zipped_csv(spark: SparkSession, paths: str | Iterable[str], columns: It
     def read(batches):
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                yield from _archive_batches(path, columns, strict, relative_to)
+                yield from _archive_batches(path, columns, strict, relative_to, block_bytes)
 
     return spread.mapInArrow(read, _spark_schema(columns))
 

@@ -9,7 +9,7 @@ import os
 import pytest
 
 import oracle
-from civicload.jobs import core, loads, loads_sql, reference_sql, reports, reports_sql
+from civicload.jobs import core, loads, loads_sql, reference_sql, reports, reports_sql, stores, stores_sql
 
 PAIRS = (
     [(core, reference_sql, n) for n in [
@@ -19,6 +19,7 @@ PAIRS = (
     + [(reports, reports_sql, n.lower()) for n in dir(reports_sql) if n.isupper() and not n.startswith("_")]
     + [(loads, reference_sql, n) for n in ["ingest_complaints", "ingest_demographics", "clean_complaints", "clean_demographics"]]
     + [(loads, loads_sql, n.lower()) for n in dir(loads_sql) if n.isupper() and not n.startswith("_")]
+    + [(stores, stores_sql, n.lower()) for n in dir(stores_sql) if n.isupper() and not n.startswith("_")]
 )
 PAIRS = [p for p in PAIRS if hasattr(p[0], p[2])]
 

@@ -112,6 +112,12 @@ def test_topics_separate_narratives_about_different_things(spark):
     assert all(set(r["topic_words"]) == set(words[["loan", "card"][r["id"] % 2]].split()) for r in got)
 
 
+def test_equal_narratives_share_a_topic(spark):
+    rows = spark.createDataFrame([(i, "the same words each time") for i in range(6)], "id int, raw_consumer_complaint_narrative string")
+    got = narrative_topics(rows, topics=2).collect()
+    assert len(got) == 6 and len({r["topic"] for r in got}) == 1 and got[0]["topic"] is not None
+
+
 def test_narratives_of_common_words_alone_have_a_topic(spark):
     # Narratives made up for the test; the last one holds only words that all of them share.
     texts = [f"please help {w}" for w in ["loan escrow", "loan lender", "loan escrow lender", "card refund"] * 5] + ["please help"]
