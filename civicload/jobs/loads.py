@@ -321,8 +321,8 @@ def publish_by_month(clean: DataFrame, root: str, name: str = "complaints_by_mon
         "received_year": F.year("date_received").cast("int"),
         "received_month": F.month("date_received").cast("int"),
     })
-    # Each month goes to a few tasks, so it gets a few files instead of one from every task.
-    spread = out.repartition("received_year", "received_month", F.pmod(F.xxhash64("id"), F.lit(8)))
+    # Months are brought together, and large ones split by size, so each gets as many files as it fills.
+    spread = out.hint("rebalance", F.col("received_year"), F.col("received_month"))
     publish(spread, root, name, partition_by=["received_year", "received_month"])
     back = read_published(clean.sparkSession, root, name)
     return back.select(*cp.COMPLAINT_COLUMNS, F.col("received_year").cast("int"), F.col("received_month").cast("int"))

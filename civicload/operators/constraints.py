@@ -40,7 +40,9 @@ def check_primary_key(df: DataFrame, key: str, existing: DataFrame | None = None
     ``problem`` is ``'null'`` for rows without a key, ``'repeated'`` for a key on
     two or more batch rows and ``'stored'`` for a key already in ``existing``.
     The repeat check is a partial (map-side combined) count per key; the stored
-    check is a semi join, so no side is collected.
+    check is a semi join, so no side is collected. Of ``existing`` only keys between
+    the least and the greatest of the batch are looked at, and the scan skips files
+    and row groups that by their statistics have none of them.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("batch_rows"))
     nulls = counts.filter(F.col(key).isNull()).withColumn("problem", F.lit("null"))
@@ -49,7 +51,9 @@ def check_primary_key(df: DataFrame, key: str, existing: DataFrame | None = None
     out = nulls.unionByName(repeated)
     if existing is not None:
         ek = existing_key or key
-        stored_keys = existing.select(F.col(ek).alias("__stored_key"))
+        least, most = df.agg(F.min(key), F.max(key)).first()
+        near = existing.filter(F.col(ek).between(F.lit(least), F.lit(most)))
+        stored_keys = near.select(F.col(ek).alias("__stored_key"))
         stored = keyed.join(stored_keys, keyed[key] == stored_keys["__stored_key"], "left_semi")
         out = out.unionByName(stored.withColumn("problem", F.lit("stored")))
     return out.select(key, "problem", "batch_rows")

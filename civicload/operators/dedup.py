@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicload.sources.publish import written
+
 
 def _order(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
@@ -27,6 +29,35 @@ def number_rows(
     return df.withColumn(name, F.row_number().over(w))
 
 
+def number_large_groups(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    name: str = "row_number",
+    parts: int | None = None,
+) -> DataFrame:
+    """Like ``number_rows``, for groups too large to be sorted by one task.
+
+    Rows are cut into ranges of about equal size in the order of group and columns,
+    so a large group spans several. Each range numbers its own rows, and rows of the
+    same group in earlier ranges are added: one small count per range and group.
+    Rows that tie in all columns are numbered in any order. Takes a pass more than
+    ``number_rows``, which is better where groups are small.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in (*partition_by, *order_by)]
+    tied = df.withColumn("__tie", F.monotonically_increasing_id())
+    ranges = tied.repartitionByRange(parts, *keys, "__tie") if parts else tied.repartitionByRange(*keys, "__tie")
+    placed = written(ranges.withColumn("__range", F.spark_partition_id()), "numbered")
+    group = F.struct(*partition_by) if partition_by else F.lit(0)
+    counts = placed.groupBy("__range", group.alias("__group")).agg(F.count("*").alias("__n"))
+    before = Window.partitionBy("__group").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = counts.select(F.col("__range").alias("__r"), "__group", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    within = Window.partitionBy("__range", *partition_by).orderBy(*keys[len(partition_by):], "__tie")
+    own = placed.withColumn("__own", F.row_number().over(within))
+    joined = own.join(earlier, (F.col("__range") == F.col("__r")) & group.eqNullSafe(F.col("__group")))
+    return joined.select(*df.columns, (F.col("__own") + F.col("__before")).alias(name))
+
+
 def dedup_keep_first(
     df: DataFrame,
     keys: Sequence[Column | str],
