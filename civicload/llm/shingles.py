@@ -38,7 +38,7 @@ from civicload.operators.components import connected_components
 from civicload.sources.publish import written
 
 # Shingles counted in one task, gathered into one chunk, and searched in one task.
-COUNTED, CHUNK, BLOCK = 1_000_000, 500_000, 1_000_000
+COUNTED, CHUNK, BLOCK = 1_000_000, 500_000, 500_000
 # Shingles in this many texts are equally frequent for ordering.
 FREQUENT = 32
 
@@ -189,11 +189,11 @@ def find_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[
             return np.zeros(0, int)
         skipped = min(needed - 1, int(needed / (0.02 * log2(lengths.max() + 1) + 1)))
         short, long = own[:len(own) - skipped], own[len(own) - skipped:]
-        met = np.fromiter(merge(*(lists[s].tolist() for s in short)), "int64")
+        fits = left & (100 * sizes >= percent * sizes[x]) & (percent * sizes <= 100 * sizes[x])
+        met = np.fromiter(merge(*(members[fits[members]].tolist() for members in map(lists.__getitem__, short))), "int64")
         starts, shared = _runs(met)
-        near = met[starts]
-        fits = (shared >= needed - skipped) & left[near] & (100 * sizes[near] >= percent * sizes[x]) & (percent * sizes[near] <= 100 * sizes[x])
-        near, shared = near[fits], shared[fits]
+        often = shared >= needed - skipped
+        near, shared = met[starts][often], shared[often]
         if len(near) <= len(long):
             long = np.sort(long)
             for i, y in enumerate(near):
