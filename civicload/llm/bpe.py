@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Pieces of text whose ids a worker remembers, and the longest piece worth it.
-REMEMBERED_PIECES = 200_000
+# Pieces of text whose ids a worker remembers (half of them from a while ago), the
+# longest piece worth it, and pairs of tokens known to stay apart or not.
+REMEMBERED_PIECES = 300_000
 REMEMBERED_LENGTH = 64
+REMEMBERED_PAIRS = 400_000
 
 
 class Ranks:
@@ -94,7 +96,7 @@ class Ranks:
         """Whether two tokens side by side are the encoding of their joined bytes."""
         key = left * len(self.tokens) + right
         if key not in self.known_apart:
-            if len(self.known_apart) > REMEMBERED_PIECES:
+            if len(self.known_apart) > REMEMBERED_PAIRS:
                 self.known_apart.clear()
             self.known_apart[key] = not self._meet(left, right)
         return self.known_apart[key]
@@ -161,18 +163,26 @@ class PrefixEncoding:
 
 
 class _Pieces(dict):
-    """Ids of pieces of text, worked out when first asked for."""
+    """Ids of pieces of text, worked out when first asked for; of older ones, those still in use stay."""
 
     def __init__(self, ranks: Ranks):
         super().__init__()
         self._ranks = ranks
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(PrefixEncoding(self._ranks, piece.encode()).ids(), "<u4").tobytes()
+        ids = self._older.pop(piece, None)
+        if ids is None:
+            ids = np.array(PrefixEncoding(self._ranks, piece.encode()).ids(), "<u4").tobytes()
         if len(piece) <= REMEMBERED_LENGTH:
             self[piece] = ids
         return ids
 
+    def forget_unused(self) -> None:
+        """Let go of pieces that weren't asked for since the last call."""
+        self._older = dict(self)
+        self.clear()
+
 
 class TextEncoder:
     """Encodes texts piece by piece as a split pattern cuts them, each common piece once."""
@@ -195,8 +205,8 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian 32-bit integers."""
-        if len(self._pieces) > REMEMBERED_PIECES:
-            self._pieces.clear()
+        if len(self._pieces) > REMEMBERED_PIECES // 2:
+            self._pieces.forget_unused()
         return b"".join(map(self._pieces.__getitem__, self._cut(text)))
 
     def decode(self, ids: bytes) -> bytes:
