@@ -140,8 +140,10 @@ def load_complaints_skip_existing(spark: SparkSession, data_dir: str, root: str
     """Append only ids new to the stored table, each as its earliest delivery."""
     root = root or new_run_root(spark, "load_complaints_skip_existing")
     lp.seed_table(_stored(spark, data_dir), root, COMPLAINTS_TABLE)
-    table, skipped = lp.append_new(first_deliveries(spark, data_dir), root, COMPLAINTS_TABLE)
-    log.info("load_complaints_skip_existing: %d ids already stored were skipped", skipped)
+    known = read_published(spark, root, COMPLAINTS_TABLE).select("id")
+    skipped = core.ingest_complaints(spark, data_dir).join(known, "id", "left_semi").count()
+    table, _ = lp.append_new(first_deliveries(spark, data_dir), root, COMPLAINTS_TABLE)
+    log.info("load_complaints_skip_existing: %d rows were skipped, as their ids are stored already", skipped)
     return table
 
 
