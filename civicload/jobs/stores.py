@@ -17,9 +17,10 @@ from civicload.plans import loads as lp
 from civicload.plans.demographics import PLACE_KEY
 from civicload.plans.reports import place_per_zip
 from civicload.sources.publish import (
-    Staged, commit, expire_versions, is_published, last_commit, lasting_root, new_run_root, publish, read_published, stage,
-    stage_parts, versions, written,
+    Staged, change_columns, commit, expire_versions, is_published, last_commit, lasting_root, new_run_root, publish,
+    read_published, stage, stage_parts, versions, written,
 )
+from civicload.sources.table_columns import TableColumn
 from civicload.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -175,3 +176,20 @@ def add_complaint_fields(spark: SparkSession, data_dir: str, root: str | None =
     added = rows.select(F.col("id").alias("__id"), *[to_text(f"raw_{f}").alias(f) for f in fields])
     publish(stored.join(added, F.col("id") == F.col("__id"), "left").drop("__id"), root, "complaints", read=seen)
     return read_published(spark, root, "complaints")
+
+
+def load_complaints_with_responses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load complaints that aren't stored yet together with the company's response, which the stored table has no column for.
+
+    The table gets the column ``company_response``, and ``submitted_via`` becomes
+    ``channel``. Stored rows aren't rewritten; they have no response.
+    """
+    t = Tables(spark, data_dir)
+    root = root or new_run_root(spark, "load_complaints_with_responses")
+    lp.seed_table(t.stored_complaints.select(*cp.COMPLAINT_COLUMNS), root, "complaints")
+    if "channel" not in read_published(spark, root, "complaints").columns:
+        change_columns(spark, root, "complaints", {"submitted_via": "channel"}, [TableColumn("company_response", "string")])
+    rows = cp.current_rows(t.complaint_rows, t.landed_files, "company_response_to_consumer")
+    new = rows.withColumnRenamed("submitted_via", "channel").withColumns({
+        "id": F.col("id").cast("bigint"), "company_response": to_text("raw_company_response_to_consumer")})
+    return lp.append_new(new, root, "complaints")[0]

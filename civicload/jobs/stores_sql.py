@@ -36,3 +36,9 @@ ADD_COMPLAINT_FIELDS = f"""WITH {_current(*_FIELDS)}
 SELECT s.*, """ + ", ".join(
     f"CASE WHEN cur.{c} NOT IN ({_TOKENS}) THEN cur.{c} END AS {c}" for c in _FIELDS
 ) + " FROM stored_complaints s LEFT JOIN cur ON s.id = cur.id"
+
+LOAD_COMPLAINTS_WITH_RESPONSES = f"""WITH {_current("company_response_to_consumer")}
+SELECT * RENAME (submitted_via AS channel), CAST(NULL AS VARCHAR) AS company_response FROM stored_complaints
+UNION ALL
+SELECT id, {_COLUMNS}, CASE WHEN company_response_to_consumer NOT IN ({_TOKENS}) THEN company_response_to_consumer END
+FROM cur WHERE NOT EXISTS (SELECT 1 FROM stored_complaints s WHERE s.id = cur.id)"""

@@ -15,6 +15,9 @@ or one state, while the files of all others stay as they are. Commits take the n
 free number, which only one writer can get. A writer that built on what it read says
 so, and is refused if the table has changed meanwhile (``Conflict``).
 
+Columns can be renamed, added and dropped in the log alone (``change_columns``); files
+written before are read under the new names.
+
 Roots may lie on any Hadoop-compatible shared file system that can rename a file
 atomically. (A transactional table format does the same job where one is installed.)
 """
@@ -26,7 +29,7 @@ import json
 import threading
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from itertools import groupby
 from typing import NamedTuple
 
@@ -35,6 +38,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from civicload.sources.table_columns import TableColumn, changed, column_lists, columns_of, read_folders, to_text
+
 _LOG_SCHEMA = "number bigint, table string, op string, part string, path string, label string"
 _COMMITTING = threading.Lock()
 #: Folders that this process wrote; no others are ever deleted.
@@ -154,22 +159,33 @@ def _log(spark: SparkSession, root: str) -> list[Row]:
     return sorted(rows, key=lambda r: r["number"])
 
 
+def _check_columns(spark: SparkSession, log: list[Row], staged: Iterable[Staged]) -> None:
+    for s in staged:
+        if lists := column_lists(log, s.table):
+            names = {c.name for c in lists[max(lists)]}
+            if unknown := set(spark.read.parquet(s.path).columns) - names:
+                raise Conflict(f"table {s.table!r} has no columns {sorted(unknown)}")
+
+
 def commit(spark: SparkSession, root: str, staged: Iterable[Staged], mode: str = "replace", read: int | None = None,
            label: str | None = None) -> int:
     """Switch readers of all staged tables in one step; returns the number of the commit.
 
     ``read`` is the number of the newest commit seen when the tables were read. If one
-    of them has changed since, ``Conflict`` is raised and nothing changes.
+    of them has changed since, ``Conflict`` is raised and nothing changes. So it is for
+    added folders with columns that the table, after a change of columns, doesn't have.
     """
-    if mode not in ("replace", "append", "swap", "expire"):
-        raise ValueError(f"mode must be 'replace', 'append', 'swap' or 'expire', not {mode!r}")
+    if mode not in ("replace", "append", "swap", "expire", "columns"):
+        raise ValueError(f"mode must be 'replace', 'append', 'swap', 'expire' or 'columns', not {mode!r}")
     staged = list(staged)
     tables = {s.table for s in staged}
     while True:
         with _COMMITTING:
             log = _log(spark, root)
-            if read is not None and (changed := {e["table"] for e in log if e["number"] > read} & tables):
-                raise Conflict(f"changed since they were read: {sorted(changed)}")
+            if read is not None and (newer := {e["table"] for e in log if e["number"] > read} & tables):
+                raise Conflict(f"changed since they were read: {sorted(newer)}")
+            if mode in ("append", "swap"):
+                _check_columns(spark, log, staged)
             number = max((e["number"] for e in log), default=0) + 1
             lines = [json.dumps({"number": number, "table": s.table, "op": mode, "part": s.part, "path": s.path, "label": label}) for s in staged]
             if _create(spark, f"{root.rstrip('/')}/log/{number:012d}.json", "\n".join(lines)):
@@ -207,7 +223,7 @@ def _folders(log: list[Row], name: str, number: int | None = None) -> dict[str,
     found = None
     for at, entries in groupby((e for e in log if e["table"] == name), key=lambda e: e["number"]):
         entries = list(entries)
-        if (number is None or at <= number) and entries[0]["op"] != "expire":
+        if (number is None or at <= number) and entries[0]["op"] not in ("expire", "columns"):
             found = {} if found is None or entries[0]["op"] == "replace" else found
             found |= {e["part"] or e["path"]: e["path"] for e in entries}
     return found
@@ -234,19 +250,36 @@ def read_published(spark: SparkSession, root: str, name: str, parts: Iterable[st
     folders = _folders(log, name, number)
     if not folders:
         raise FileNotFoundError(f"table {name!r} has not been published under {root}")
+    empty = False
     if parts is not None:
         wanted = {_key(p) for p in parts} & set(folders)
-        if not wanted:
-            return spark.read.parquet(next(iter(folders.values()))).limit(0)
-        folders = {p: folders[p] for p in wanted}
-    return spark.read.parquet(*folders.values())
+        empty = not wanted
+        folders = {p: folders[p] for p in wanted or list(folders)[:1]}
+    committed = {e["path"]: e["number"] for e in log if e["table"] == name and (number is None or e["number"] <= number)}
+    found = read_folders(spark, {path: committed[path] for path in folders.values()}, column_lists(log, name, number))
+    return found.limit(0) if empty else found
+
+
+def change_columns(spark: SparkSession, root: str, name: str, rename: Mapping[str, str] | None = None,
+                   add: Iterable[TableColumn] = (), drop: Iterable[str] = ()) -> int:
+    """Rename, add or drop columns of a table in one commit that writes no data; returns its number.
+
+    Stored rows have the default of an added column. Earlier versions keep their
+    columns, and replacing the table starts its columns anew. Raises ``Conflict`` if
+    the table changes meanwhile.
+    """
+    seen = last_commit(spark, root)
+    table = read_published(spark, root, name, number=seen)
+    lists = column_lists(_log(spark, root), name, seen)
+    new = changed(lists[max(lists)] if lists else columns_of(table), rename or {}, add, drop)
+    return commit(spark, root, [Staged(name, None, to_text(new))], "columns", read=seen)
 
 
 def versions(spark: SparkSession, root: str, name: str) -> list[tuple[int, str | None]]:
     """Number and label of each commit to a table that hasn't expired, oldest first."""
     log = [e for e in _log(spark, root) if e["table"] == name]
     expired = {int(e["part"]) for e in log if e["op"] == "expire"}
-    return sorted({(e["number"], e["label"]) for e in log if e["op"] != "expire" and e["number"] not in expired}, key=lambda v: v[0])
+    return sorted({(e["number"], e["label"]) for e in log if e["op"] not in ("expire", "columns") and e["number"] not in expired}, key=lambda v: v[0])
 
 
 def expire_versions(spark: SparkSession, root: str, name: str, numbers: Iterable[int]) -> list[str]:
