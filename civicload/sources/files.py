@@ -8,16 +8,19 @@ parsed block by block by Arrow's CSV reader, so memory per task stays at one
 block however large the archive is. Quoted fields may hold commas, doubled
 quotes and newlines.
 
-JSON documents hold one array of records each. Positions in the array are
-kept (``record_no``) by parsing the file text against an array schema and
-exploding it with its position. A document whose root is not an array is
-refused: Spark's JSON reader would take an object root as one record.
+JSON documents hold one array of records each. Python only finds where records end,
+reading a document piece by piece, so memory is bounded by a batch of records; Spark
+parses each record against the schema. Positions in the array are kept (``record_no``).
+A document whose root is not an array is refused: Spark's JSON reader would take an
+object root as one record.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import json
+import re
 import zipfile
 from collections.abc import Iterable, Iterator
 
@@ -225,74 +228,134 @@ def archive_members(spark: SparkSession, paths: str | Iterable[str], recursive:
 
 # JSON documents.
 
-def _relative_col(uri: F.Column, root: str | None) -> F.Column:
-    """The file URI as a path below ``root``, or unchanged when it is not below it."""
-    if root is None:
-        return uri
-    from urllib.parse import unquote, urlparse
-
-    base = unquote(urlparse(root).path).rstrip("/") + "/"
-    encoded = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    # File URIs escape characters such as spaces as %XX but leave '+' as is.
-    inner = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(inner.startswith(base), F.substring(inner, len(base) + 1, 1 << 30)).otherwise(uri)
-
-
-def _documents(spark: SparkSession, paths: str | Iterable[str], recursive: bool = False,
-               name_glob: str = "*.json", relative_to: str | None = None) -> DataFrame:
-    return (
-        spark.read.option("recursiveFileLookup", recursive).option("pathGlobFilter", name_glob)
-        .text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-        .select(_relative_col(F.col("_metadata.file_path"), relative_to).alias("source_file"),
-                F.col("value").alias("__text"))
-    )
-
-
-def _root_char() -> F.Column:
-    first = F.regexp_extract(F.col("__text"), r"^[ \t\r\n]*([^ \t\r\n])", 1)
-    return F.when(first != "", first)
+# Characters read at a time, and characters of records handed to Spark at a time (a longer record goes alone).
+JSON_CHUNK_CHARS = 1 << 20
+JSON_BATCH_CHARS = 4 << 20
+
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
+class _Pieces:
+    """Text of a document from the record at hand on; more is read when asked for."""
+
+    def __init__(self, source: io.TextIOBase, chunk: int):
+        self._source, self._chunk = source, chunk
+        self.text, self.at, self.ended = "", 0, False
+
+    def more(self) -> None:
+        # At least doubles what is held, so that a long record is looked through few times.
+        held = self.text[self.at:]
+        new = self._source.read(max(self._chunk, len(held)))
+        self.text, self.at, self.ended = held + new, 0, not new
+
+    def peek(self) -> str:
+        """The next character that isn't white space, or '' at the end; ``at`` moves to it."""
+        while True:
+            self.at = _SPACE.match(self.text, self.at).end()
+            if self.at < len(self.text) or self.ended:
+                return self.text[self.at:self.at + 1]
+            self.more()
+
+
+def json_elements(source: io.TextIOBase, chunk: int = JSON_CHUNK_CHARS) -> Iterator[str]:
+    """The text of each element of the JSON array in ``source``; ValueError where it isn't one valid array."""
+    doc, decoder = _Pieces(source, chunk), json.JSONDecoder()
+    if doc.peek() != "[":
+        raise ValueError("JSON root is not an array")
+    doc.at += 1
+    follows = doc.peek() != "]"
+    while follows:
+        doc.peek()
+        while True:
+            try:
+                _, end = decoder.raw_decode(doc.text, doc.at)
+                if end < len(doc.text) or doc.ended:  # a number may go on in the next piece
+                    break
+            except json.JSONDecodeError:
+                if doc.ended:
+                    raise
+            doc.more()
+        yield doc.text[doc.at:end]
+        doc.at = end
+        follows = doc.peek() == ","
+        doc.at += follows
+    if doc.peek() != "]":
+        raise ValueError("JSON array is not closed")
+    doc.at += 1
+    if doc.peek():
+        raise ValueError("text after the JSON array")
+
+
+def _open_text(path: str) -> io.TextIOWrapper:
+    return io.TextIOWrapper(_open(path), encoding="utf-8-sig", newline="")
+
+
+def _first_char(path: str) -> str | None:
+    with _open_text(path) as source:
+        return _Pieces(source, 1 << 10).peek() or None
 
 
 def non_array_json_files(spark: SparkSession, paths: str | Iterable[str], recursive: bool = False,
                          name_glob: str = "*.json", relative_to: str | None = None) -> DataFrame:
     """JSON files whose root is not an array: ``source_file`` and ``first_char``
-    (the first character after leading white space; NULL for an empty file)."""
-    docs = _documents(spark, paths, recursive, name_glob, relative_to)
-    return (
-        docs.select("source_file", _root_char().alias("first_char"))
-        .filter(F.col("first_char").isNull() | (F.col("first_char") != "["))
-    )
+    (the first character after leading white space; NULL for an empty file).
+    Of each file only the start is read."""
+    def read(batches):
+        for batch in batches:
+            files = batch.column("path").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_relative(p, relative_to) for p in files], pa.string()), pa.array([_first_char(p) for p in files], pa.string())],
+                names=["source_file", "first_char"])
+
+    heads = _listing(spark, paths, recursive, name_glob).mapInArrow(read, "source_file string, first_char string")
+    return heads.filter(F.col("first_char").isNull() | (F.col("first_char") != "["))
+
+
+def _element_batches(path: str, name: str, strict: bool) -> Iterator[pa.RecordBatch]:
+    if not strict and _first_char(path) != "[":
+        return
+    held, chars, done = [], 0, 0
+
+    def batch() -> pa.RecordBatch:
+        numbers = range(done + 1, done + len(held) + 1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([name] * len(held), pa.string()), pa.array(numbers, pa.int32()), pa.array(held, pa.string())],
+            names=["source_file", "record_no", "__text"])
+
+    with _open_text(path) as source:
+        try:
+            for text in json_elements(source):
+                held.append(text)
+                chars += len(text)
+                if chars >= JSON_BATCH_CHARS:
+                    yield batch()
+                    held, chars, done = [], 0, done + len(held)
+        except ValueError as exc:
+            raise ValueError(f"{path}: {exc}") from exc
+    if held:
+        yield batch()
 
 
 def scan_json_array(spark: SparkSession, paths: str | Iterable[str], schema: T.StructType,
                     strict: bool = True, recursive: bool = False, name_glob: str = "*.json",
-                    relative_to: str | None = None) -> DataFrame:
+                    relative_to: str | None = None, num_partitions: int | None = None) -> DataFrame:
     """One row per element of the JSON array in each file.
 
     Output: ``source_file``, ``record_no`` (position in the array, from 1),
     then the fields of ``schema``; keys the schema does not name are dropped
-    and a key missing at any depth is NULL. A file whose root is not an array
-    is an error, or contributes no rows when ``strict`` is off. Each file is
-    parsed whole in one task, so this suits documents of bounded size (such
-    as per-region reference data); the records of many files spread over
-    tasks. ``recursive``, ``name_glob`` and ``relative_to`` list and name
-    files as in ``scan_zipped_csv``.
+    and a key missing at any depth is NULL, as are all fields of a ``null`` element. A file whose root is not an array
+    is an error, or contributes no rows when ``strict`` is off; a broken array always is
+    an error. One task reads a file, a batch of records at a time, however large it is;
+    many files spread over ``num_partitions`` tasks. ``recursive``, ``name_glob`` and
+    ``relative_to`` list and name files as in ``scan_zipped_csv``.
     """
-    docs = _documents(spark, paths, recursive, name_glob, relative_to).withColumn("__root", _root_char())
-    if strict:
-        docs = docs.withColumn(
-            "__text",
-            F.when(F.col("__root") == "[", F.col("__text")).otherwise(
-                F.raise_error(F.concat(F.lit("JSON root is not an array: "), F.col("source_file")))),
-        )
-    else:
-        docs = docs.filter(F.col("__root") == "[")
-    parsed = docs.select(
-        "source_file",
-        F.posexplode(F.from_json("__text", T.ArrayType(schema), {"mode": "FAILFAST"})).alias("__pos", "__rec"),
-    )
-    return parsed.select(
-        "source_file",
-        (F.col("__pos") + 1).cast("int").alias("record_no"),
-        *[F.col("__rec").getField(f.name).alias(f.name) for f in schema.fields],
-    )
+    def read(batches):
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                yield from _element_batches(path, _relative(path, relative_to), strict)
+
+    spread = _listing(spark, paths, recursive, name_glob).repartition(num_partitions or spark.sparkContext.defaultParallelism, "path")
+    texts = spread.mapInArrow(read, "source_file string, record_no int, __text string")
+    record = F.when(F.col("__text") != "null", F.from_json("__text", schema, {"mode": "FAILFAST"}))
+    parsed = texts.withColumn("__rec", record)
+    return parsed.select("source_file", "record_no", *[F.col("__rec").getField(f.name).alias(f.name) for f in schema.fields])

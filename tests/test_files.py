@@ -3,17 +3,21 @@ of the zip-code records through JSON-array files, plus the refusals."""
 
 import csv
 import io
+import json
 import os
 import tempfile
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicload.jobs import core
 from civicload.plans.complaints import RAW_FIELDS
 from civicload.sources.files import (
+    _element_batches,
     archive_members,
+    json_elements,
     non_array_json_files,
     scan_json_array,
     scan_zipped_csv,
@@ -207,7 +211,6 @@ def test_json_names_below_a_root_with_spaces_and_plus(spark):
     os.makedirs(os.path.join(root, "a+b"))
     with open(os.path.join(root, "a+b", "x y.json"), "w") as f:
         f.write('[{"zipcode": "00501"}, {"zipcode": null}]')
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField("zipcode", T.StringType())])
     got = scan_json_array(spark, root, schema, recursive=True, relative_to=root).orderBy("record_no").collect()
     assert [tuple(r) for r in got] == [("a+b/x y.json", 1, "00501"), ("a+b/x y.json", 2, None)]
@@ -232,3 +235,26 @@ def test_refused_files_are_named(spark, tmp_path):
         (tmp_path / f"{name}.json").write_text(text)
     got = core.refused_demographic_files(spark, str(tmp_path), str(tmp_path)).collect()
     assert {(r.source_file, r.first_char) for r in got} == {("object.json", "{"), ("blank.json", None)}
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 1000])
+def test_json_elements_are_found_however_the_text_is_cut(chunk):
+    text = ' [ {"a": "]},[\\"é"} ,12.5e3, [1, [2]] ,"x, y", null,-7 ] \n'
+    assert list(json_elements(io.StringIO(text), chunk)) == ['{"a": "]},[\\"é"}', "12.5e3", "[1, [2]]", '"x, y"', "null", "-7"]
+    assert list(json_elements(io.StringIO("[ ]"), chunk)) == []
+    for broken in ("", "{}", "[", "[1", "[1,]", "[1 2]", "[1]]", '["a', "[,1]"):
+        with pytest.raises(ValueError):
+            list(json_elements(io.StringIO(broken), chunk))
+
+
+def test_json_documents_are_read_in_batches(spark, tmp_path):
+    # Made-up records; together they are longer than a batch, and one alone is.
+    texts = ["x" * n for n in (10, 5 << 20, 2 << 20, 3 << 20, 0)]
+    (tmp_path / "a.json").write_text("﻿" + json.dumps([{"t": t} for t in texts] + [None]))
+    sizes = [b.num_rows for b in _element_batches(str(tmp_path / "a.json"), "a", True)]
+    assert sizes == [2, 2, 2]
+    got = scan_json_array(spark, str(tmp_path), T.StructType([T.StructField("t", T.StringType())])).orderBy("record_no").collect()
+    assert [(r.record_no, r.t) for r in got] == [*enumerate(texts, 1), (6, None)]
+    (tmp_path / "b.json").write_text('[{"t": "cut')
+    with pytest.raises(Exception, match="b.json"):
+        scan_json_array(spark, str(tmp_path), T.StructType([T.StructField("t", T.StringType())]), strict=False).collect()
