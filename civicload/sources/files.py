@@ -195,14 +195,33 @@ def scan_zipped_csv(spark: SparkSession, paths: str | Iterable[str], columns: It
     columns = list(columns)
     listing = _listing(spark, paths, recursive, name_glob)
     n = num_partitions or spark.sparkContext.defaultParallelism
-    spread = listing.repartition(n, "path")
+    return _read_archives(listing.repartition(n, "path"), columns, strict, relative_to, block_bytes)
 
+
+def _read_archives(listing: DataFrame, columns: list[str], strict: bool, relative_to: str | None, block_bytes: int) -> DataFrame:
     def read(batches):
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 yield from _archive_batches(path, columns, strict, relative_to, block_bytes)
 
-    return spread.mapInArrow(read, _spark_schema(columns))
+    return listing.mapInArrow(read, _spark_schema(columns))
+
+
+def stream_zipped_csv(spark: SparkSession, folder: str, columns: Iterable[str], archives_per_batch: int = 8,
+                      strict: bool = True, relative_to: str | None = None, recursive: bool = False,
+                      name_glob: str = "*.zip", block_bytes: int = CSV_BLOCK_BYTES) -> DataFrame:
+    """The rows of ``scan_zipped_csv`` as a stream of the archives that arrive in ``folder``.
+
+    Spark's file stream keeps the list of archives taken in the query's checkpoint, so
+    a query that stopped goes on with those it has not read. Archives must arrive whole,
+    for instance by being renamed into the folder.
+    """
+    arrivals = (
+        spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", recursive).option("pathGlobFilter", name_glob)
+        .option("maxFilesPerTrigger", archives_per_batch).load(folder).select("path")
+    )
+    return _read_archives(arrivals.repartition(archives_per_batch, "path"), list(columns), strict, relative_to, block_bytes)
 
 
 def archive_members(spark: SparkSession, paths: str | Iterable[str], recursive: bool = False,
