@@ -105,8 +105,15 @@ def current_narratives(raw: DataFrame, landed_files: DataFrame) -> DataFrame:
 def index_narratives(narratives: DataFrame, root: str) -> None:
     """Store for each word the narratives that hold it, in folders by word, and how long narratives are."""
     spark = narratives.sparkSession
-    split = written(narratives.select("id", _words(F.col("narrative")).alias("words")), "narrative_words")
-    held = split.select("id", F.size("words").alias("length"), F.explode("words").alias("word")).groupBy("word", "id", "length").agg(F.count("*").alias("times"))
+    split = written(narratives.select("id", F.sort_array(_words(F.col("narrative"))).alias("words")), "narrative_words")
+    # Equal words are neighbours, so they are counted within each narrative. Grouping by word
+    # and narrative instead would hold all pairs of a task's input in memory.
+    length = F.size("words")
+    starts = F.filter(F.transform("words", lambda word, i: F.when((i == 0) | (word != F.get("words", i - 1)), i)), lambda i: i.isNotNull())
+    runs = F.transform("starts", lambda i, k: F.struct(
+        F.get("words", i).alias("word"), (F.coalesce(F.get("starts", k + 1), length) - i).cast("bigint").alias("times")))
+    held = split.withColumn("starts", starts).select("id", length.alias("length"), F.explode(runs).alias("run")).select(
+        "run.word", "id", "length", "run.times")
     about = split.agg(F.count("*").alias("narratives"), F.avg(F.size("words")).alias("mean_length"))
     commit(spark, root, [*stage_parts(held.withColumn("folder", _folder("word")), root, "narrative_words", "folder"), stage(about, root, "narrative_lengths")])
 

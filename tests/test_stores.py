@@ -72,3 +72,14 @@ def test_a_long_record_loads_with_a_larger_block(spark, root):
         z.writestr("a.csv", 'Issue,Product\n"' + "x, " * 7_000_000 + '",loan\nfee,card\n')
     got = scan_zipped_csv(spark, root, ["issue", "product"], block_bytes=64 << 20)
     assert [(len(r.issue), r["product"]) for r in got.collect()] == [(21_000_000, "loan"), (3, "card")]
+
+
+def test_words_are_counted_within_each_narrative(spark, tmp_path, monkeypatch):
+    # Narratives made up for the test.
+    held, original = [], stores.stage_parts
+    monkeypatch.setattr(stores, "stage_parts", lambda df, *args: held.append(df) or original(df, *args))
+    texts = spark.createDataFrame([(1, "Loan, fee; LOAN \u00e9t\u00e9 loan"), (2, "fee"), (3, "12 .")], "id int, narrative string")
+    stores.index_narratives(texts, str(tmp_path))
+    assert {(r.word, r.id, r.length, r.times) for r in held[0].collect()} == {
+        ("loan", 1, 5, 3), ("fee", 1, 5, 1), ("\u00e9t\u00e9", 1, 5, 1), ("fee", 2, 1, 1)}
+    assert "Aggregate" not in held[0]._jdf.queryExecution().executedPlan().toString()
