@@ -39,13 +39,17 @@ def classify_product(current: DataFrame, held_out: F.Column) -> DataFrame:
     rows = current.filter(F.col("product").isNotNull() & text.isNotNull()).select(
         "id", "product", text.alias("narrative"), held_out.alias("__held")
     )
-    train, test = rows.filter(~F.col("__held")), rows.filter(F.col("__held"))
-    labels = StringIndexer(inputCol="product", outputCol="label").fit(train)
-    model = Pipeline(stages=[
+    split = Pipeline(stages=[
         RegexTokenizer(inputCol="narrative", outputCol="words", pattern=r"\p{L}+", gaps=False, toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="bigrams"),
         SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=HASH_FEATURES, binary=True),
+    ]).fit(rows)
+    # Each step of the training reads the features again, but not the texts.
+    hashed = written(split.transform(rows).select("id", "product", "tf", "__held"), "narrative_terms")
+    train, test = hashed.filter(~F.col("__held")), hashed.filter(F.col("__held"))
+    labels = StringIndexer(inputCol="product", outputCol="label").fit(train)
+    model = Pipeline(stages=[
         UnivariateFeatureSelector(featuresCol="tf", outputCol="features", labelCol="label",
                                   selectionMode="numTopFeatures")
         .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(SELECTED_TERMS),

@@ -9,6 +9,7 @@ import pytest
 from civicload.jobs import reports
 from civicload.jobs.core import current_complaints, ingest_complaints
 from civicload.plans import complaints as cp
+from civicload.plans import models
 from civicload.plans.models import narrative_topics
 from civicload.sources.tables import Tables
 
@@ -126,3 +127,14 @@ def test_narratives_of_common_words_alone_have_a_topic(spark):
     topics = [got[i]["topic"] for i in range(20)]
     assert len(got) == 21 and got[20]["share"] == 0
     assert got[20]["topic"] == max(sorted(set(topics)), key=topics.count) and got[20]["topic_words"]
+
+
+def test_training_reads_stored_features(spark, monkeypatch):
+    # Narratives made up for the test.
+    stored, original = [], models.written
+    monkeypatch.setattr(models, "written", lambda df, name: stored.append(set(df.columns)) or original(df, name))
+    rows = spark.createDataFrame([(i, ["loan", "card"][i % 2], ["escrow lender", "charge refund"][i % 2]) for i in range(20)],
+                                 "id int, product string, raw_consumer_complaint_narrative string")
+    got = models.classify_product(rows, rows["id"] % 10 == 0).collect()
+    assert {(r["id"], r["predicted_product"]) for r in got} == {(0, "loan"), (10, "loan")}
+    assert stored == [{"id", "product", "tf", "__held"}]
