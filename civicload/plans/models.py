@@ -82,12 +82,14 @@ def narrative_topics(current: DataFrame, topics: int = 10, name_words: int = 5,
     if rows.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") <= most).isEmpty():
         most = float(2 ** 62)
     terms = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, maxDF=most).fit(rows)
-    model = LDA(k=topics, maxIter=rounds, seed=0).fit(terms.transform(rows))
+    # Every round of the training reads all counts, so words are counted once.
+    counted = written(terms.transform(rows).select("id", "features"), "narrative_counts")
+    model = LDA(k=topics, maxIter=rounds, seed=0).fit(counted)
     # One row per topic: the names are bounded by the number of topics.
     leading = [[terms.vocabulary[i] for i in r["termIndices"]]
                for r in model.describeTopics(name_words).orderBy("topic").collect()]
     names = F.array(*[F.array(*map(F.lit, words)) for words in leading])
-    shares = model.transform(terms.transform(rows)).select("id", vector_to_array("topicDistribution").alias("shares"))
+    shares = model.transform(counted).select("id", vector_to_array("topicDistribution").alias("shares"))
     share = F.array_max("shares")
     found = F.when(share > 0, F.array_position("shares", share).cast("int"))
     scored = written(shares.select("id", found.alias("topic"), share.alias("share")), "topics")

@@ -138,3 +138,5 @@ def test_training_reads_stored_features(spark, monkeypatch):
     got = models.classify_product(rows, rows["id"] % 10 == 0).collect()
     assert {(r["id"], r["predicted_product"]) for r in got} == {(0, "loan"), (10, "loan")}
     assert stored == [{"id", "product", "tf", "__held"}]
+    narrative_topics(rows, topics=2)
+    assert {"id", "features"} in stored
